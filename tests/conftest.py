@@ -90,3 +90,20 @@ def assert_same_rows(spark_df, expected_rows) -> None:
                 assert math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9), (a, b)
             else:
                 assert x == y, (a, b)
+
+
+def write_tables(spark, tables: dict) -> str:
+    """Write small made-up tables (name -> list of row tuples) as a data folder for jobs."""
+    from feedscope.sources.schemas import SCHEMAS
+
+    folder = tempfile.mkdtemp(prefix="feedscope-data-")
+    for name, rows in tables.items():
+        df = spark.createDataFrame(rows, SCHEMAS[name])
+        df.coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def utc(text: str):
+    import datetime as dt
+
+    return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
