@@ -125,3 +125,53 @@ def zero_fill(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def as_double(col: str) -> Column:
     return F.col(col).cast("double")
+
+
+def app_kpis(feed: DataFrame, msgs: DataFrame, keys: list[str]) -> DataFrame:
+    """Feed and messenger KPIs per grain from one scan of each log and one shuffle.
+
+    Both logs are tagged and unioned; a grouping-sets aggregate collapses them to one row
+    per (grain, user) and per (grain, post), then a small final aggregate counts per grain:
+    dau_feed, ios, android, views, likes, ctr (unrounded), posts, dau_msgs, msgs_ios,
+    msgs_android, messages and users_both (feed row and sent message in the same grain).
+    """
+    keys = _names(keys)
+    zero, one = F.lit(0), F.lit(1)
+    f = feed.select(
+        *keys, "user_id", "post_id", one.alias("_feed"),
+        (F.col("action") == "like").cast("int").alias("_like"),
+        (F.col("action") == "view").cast("int").alias("_view"),
+        (F.col("os") == "iOS").cast("int").alias("_f_ios"),
+        (F.col("os") == "Android").cast("int").alias("_f_android"),
+        zero.alias("_msg"), zero.alias("_m_ios"), zero.alias("_m_android"))
+    m = msgs.select(
+        *keys, "user_id", F.lit(None).cast("long").alias("post_id"), zero.alias("_feed"),
+        zero.alias("_like"), zero.alias("_view"), zero.alias("_f_ios"), zero.alias("_f_android"),
+        one.alias("_msg"),
+        (F.col("os") == "iOS").cast("int").alias("_m_ios"),
+        (F.col("os") == "Android").cast("int").alias("_m_android"))
+    tagged = f.unionByName(m)
+    per_member = tagged.groupingSets(
+        [[*keys, "user_id"], [*keys, "post_id"]], *keys, "user_id", "post_id").agg(
+        F.grouping("post_id").alias("_user_row"),
+        F.sum("_feed").alias("_feed"), F.sum("_like").alias("likes"),
+        F.sum("_view").alias("views"), F.max("_f_ios").alias("_f_ios"),
+        F.max("_f_android").alias("_f_android"), F.sum("_msg").alias("_msg"),
+        F.max("_m_ios").alias("_m_ios"), F.max("_m_android").alias("_m_android"))
+    user = F.col("_user_row") == 1
+    fed = user & (F.col("_feed") > 0)
+    sent = user & (F.col("_msg") > 0)
+    out = per_member.groupBy(*keys).agg(
+        F.count_if(fed).alias("dau_feed"),
+        F.count_if(fed & (F.col("_f_ios") == 1)).alias("ios"),
+        F.count_if(fed & (F.col("_f_android") == 1)).alias("android"),
+        F.coalesce(F.sum(F.when(user, F.col("views"))), F.lit(0)).alias("views"),
+        F.coalesce(F.sum(F.when(user, F.col("likes"))), F.lit(0)).alias("likes"),
+        F.count_if(~user & F.col("post_id").isNotNull() & (F.col("_feed") > 0)).alias("posts"),
+        F.count_if(sent).alias("dau_msgs"),
+        F.count_if(sent & (F.col("_m_ios") == 1)).alias("msgs_ios"),
+        F.count_if(sent & (F.col("_m_android") == 1)).alias("msgs_android"),
+        F.coalesce(F.sum(F.when(user, F.col("_msg"))), F.lit(0)).alias("messages"),
+        F.count_if(fed & (F.col("_msg") > 0)).alias("users_both"),
+    )
+    return out.withColumn("ctr", ctr("likes", "views"))
