@@ -16,7 +16,7 @@ from feedscope.functions import round_half_even
 from feedscope.functions.time import between_instants, day_start, parse_instant
 from feedscope.operators.kpis import app_kpis, feed_activity
 from feedscope.functions import utc_day
-from feedscope.session import job_dir, work_dir
+from feedscope.session import cut_lineage, job_dir
 from feedscope.sources import (
     overwrite_partitions, read_feed, read_messages, read_notifications, table_path,
 )
@@ -36,13 +36,6 @@ def _with_day(df: DataFrame) -> DataFrame:
     return df.withColumn("day", utc_day("time"))
 
 
-def _checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{work_dir(spark)}/rdd-checkpoints")
-    return df.checkpoint(eager=True)
-
-
 def _feed_series(spark: SparkSession, data_dir: str, first: dt.date, last: dt.date) -> DataFrame:
     start, end = day_start(first), day_start(last + dt.timedelta(days=1))
     feed = _with_day(read_feed(spark, data_dir).where(between_instants("time", start, end)))
@@ -123,7 +116,7 @@ def feed_report(spark: SparkSession, data_dir: str, as_of: str = FEED_REPORT_AS_
                 outbox_dir: str | None = None, series_dir: str | None = None) -> DataFrame:
     """Yesterday's feed DAU, views, likes and CTR; queues its message and chart series."""
     d = report_day(as_of)
-    series = _checkpointed(
+    series = cut_lineage(
         spark, _feed_series(spark, data_dir, d - dt.timedelta(days=WINDOW_DAYS - 1), d))
     row = _feed_row(series, d)
     _write_series(spark, data_dir, "feed_report", d, series, ["dau", "views", "likes", "ctr"],
@@ -222,7 +215,7 @@ def app_report(spark: SparkSession, data_dir: str, as_of: str = FEED_REPORT_AS_O
                outbox_dir: str | None = None, series_dir: str | None = None) -> DataFrame:
     """Yesterday's whole-app KPIs; queues its message and the four chart series."""
     d = report_day(as_of)
-    series = _checkpointed(
+    series = cut_lineage(
         spark, _app_series(spark, data_dir, d - dt.timedelta(days=WINDOW_DAYS - 1), d))
     row = _app_row(series, d)
     wide = series.select("day", *[F.col(src).alias(name) for name, src in CHART_SERIES.items()])

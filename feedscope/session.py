@@ -13,7 +13,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -74,3 +74,15 @@ def digest(*parts: object) -> str:
 def job_dir(spark: SparkSession, kind: str, *inputs: object) -> str:
     """Folder for one job's outputs, keyed by the job kind and a digest of its inputs."""
     return f"{work_dir(spark)}/{kind}/{digest(*inputs)}"
+
+
+def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Materialize a small intermediate result reused several times (reliable checkpoint).
+
+    Uses the session's checkpoint folder (shared storage on a cluster), so the result
+    survives the loss of an executor, unlike a local checkpoint.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{work_dir(spark)}/rdd-checkpoints")
+    return df.checkpoint(eager=True)
