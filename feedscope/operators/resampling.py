@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedscope.functions import hash_index, hash_uniform, poisson1_weight
+from feedscope.session import cut_lineage
 
 NUMBERING_BUCKETS = 64
+UNIT_BROADCAST_ROWS = 2_000_000
 
 
 def _spread(spark: SparkSession, df: DataFrame, per_core: int = 2) -> DataFrame:
@@ -70,13 +72,19 @@ def draws_with_replacement(units: DataFrame, keys: list[str], rounds: int, size:
     the numbered units in an equi-join on (key, index).
     """
     spark = units.sparkSession
-    numbered = number_units(units, keys, unit)
+    numbered = cut_lineage(spark, number_units(units, keys, unit))
     counts = numbered.groupBy(*keys).agg(F.count("*").alias("_n"))
     plan = counts.where(F.col("_n") > 0).withColumn(
         "round", F.explode(F.sequence(F.lit(1), F.lit(rounds))))
     plan = _spread(spark, plan).withColumn(
         "draw", F.explode(F.sequence(F.lit(1), F.lit(size))))
     plan = plan.withColumn("_idx", hash_index(seed, F.col("_n"), *keys, "round", "draw"))
-    drawn = plan.join(numbered, [*keys, "_idx"])
+    # The draw plan is sized from its input before the explode, so adaptive execution could
+    # mistake it for a small table; broadcast only the units, and only after a size check.
+    small = numbered.limit(UNIT_BROADCAST_ROWS + 1).count() <= UNIT_BROADCAST_ROWS
+    if small:
+        drawn = plan.join(F.broadcast(numbered), [*keys, "_idx"])
+    else:
+        drawn = plan.hint("shuffle_merge").join(numbered, [*keys, "_idx"])
     return drawn.drop("_idx", "_n").withColumn("round", F.col("round").cast("int")) \
         .withColumn("draw", F.col("draw").cast("int"))
