@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from feedscope.functions import hash_index, hash_uniform, poisson1_weight
 from feedscope.session import cut_lineage
 
-NUMBERING_BUCKETS = 64
+NUMBERING_BUCKETS = 1024
 UNIT_BROADCAST_ROWS = 2_000_000
 
 
@@ -29,12 +29,11 @@ def poisson_bootstrap(units: DataFrame, keys: list[str], unit: str = "user_id",
                       seed: int = 20240101) -> DataFrame:
     """Per (keys, replicate): sum(w*num) / sum(w*den) with w ~ Poisson(1) per unit.
 
-    The same weight multiplies numerator and denominator. Units with both values 0 add
-    nothing to either sum and are skipped. Null when the weighted denominator is 0.
+    The same weight multiplies numerator and denominator. Null when the weighted
+    denominator is 0.
     """
     spark = units.sparkSession
-    active = units.where((F.col(num) != 0) | (F.col(den) != 0)).select(*keys, unit, num, den)
-    fanned = _spread(spark, active).withColumn(
+    fanned = _spread(spark, units.select(*keys, unit, num, den)).withColumn(
         "replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
     weight = poisson1_weight(hash_uniform(seed, *keys, "replicate", unit))
     sums = fanned.groupBy(*keys, "replicate").agg(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feedscope.functions import round_half_even
 from feedscope.functions.time import between_instants, day_start, parse_instant
+from feedscope.operators.charts import series_range
 from feedscope.operators.kpis import app_kpis, feed_activity
 from feedscope.functions import utc_day
 from feedscope.session import cut_lineage, job_dir
@@ -106,6 +107,8 @@ def _write_series(spark: SparkSession, data_dir: str, report: str, d: dt.date,
         F.lit(report).alias("report"), F.lit(d).alias("report_date"), "series", "day",
         F.col("value").cast("double").alias("value"))
     overwrite_partitions(long, path, ["report", "report_date"])
+    ranges = series_range(long, ["report", "report_date", "series"])
+    overwrite_partitions(ranges, f"{path}_axis", ["report", "report_date"])
 
 
 def _outbox_dir(spark: SparkSession, data_dir: str, job: str, outbox_dir: str | None) -> str:

@@ -73,8 +73,15 @@ def digest(*parts: object) -> str:
 
 
 def job_dir(spark: SparkSession, kind: str, *inputs: object) -> str:
-    """Folder for one job's outputs, keyed by the job kind and a digest of its inputs."""
-    return f"{work_dir(spark)}/{kind}/{digest(*inputs)}"
+    """Default folder for one job's outputs, keyed by job kind, inputs and package version.
+
+    The version is part of the key so that state written by an older release (a resumable
+    backfill, a stream checkpoint) is never mistaken for the current one's. Pass explicit
+    locations to jobs to share state across releases.
+    """
+    from feedscope import __version__
+
+    return f"{work_dir(spark)}/{kind}/{digest(__version__, *inputs)}"
 
 
 def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:

@@ -68,3 +68,12 @@ def test_report_merge_adds_once(spark, odd_dir, tmp_path):
     assert reports.report_outbox_merge(spark, odd_dir, outbox_dir=outbox).count() == 0
     ids = [r.notification_id for r in spark.read.parquet(outbox).collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_chart_axis_ranges(spark, odd_dir, tmp_path):
+    reports.app_report(spark, odd_dir, outbox_dir=str(tmp_path / "o"), series_dir=str(tmp_path / "s"))
+    points = spark.read.parquet(str(tmp_path / "s")).where("report = 'app_report'")
+    axis = {r.series: r for r in spark.read.parquet(str(tmp_path / "s") + "_axis").collect()}
+    for series, rows in points.toPandas().groupby("series"):
+        assert axis[series].axis_min == rows.value.min() - 5
+        assert axis[series].axis_max == rows.value.max() + 5
