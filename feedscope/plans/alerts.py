@@ -192,3 +192,54 @@ FROM feed_actions
 WHERE time >= TIMESTAMPTZ '2026-04-02 00:00:00+00' AND time < TIMESTAMPTZ '2026-04-02 12:00:00+00'
 GROUP BY 1
 """
+
+
+def _bands_sql(series_sql: str, last_only: bool, centred: bool) -> str:
+    """SQL of the sigma-band rule over a bucket series given as SQL (used in tests)."""
+    metrics = ", ".join(f"('{m}', CAST(s.{m} AS DOUBLE))" for m in METRICS)
+    shown = """
+  , CASE WHEN count(low_raw) OVER c >= 5 THEN avg(low_raw) OVER c END AS low
+  , CASE WHEN count(up_raw) OVER c >= 5 THEN avg(up_raw) OVER c END AS up"""
+    judged = """
+  , CASE WHEN count(low_raw) OVER j = 5 THEN avg(low_raw) OVER j END AS low
+  , CASE WHEN count(up_raw) OVER j = 5 THEN avg(up_raw) OVER j END AS up"""
+    out = f"""
+WITH s AS ({series_sql}),
+l AS (SELECT m.metric, s.ts, m.value FROM s,
+      LATERAL (VALUES {metrics}) AS m(metric, value)),
+r AS (SELECT metric, ts, value,
+        lag(value) OVER w AS previous,
+        CASE WHEN count(value) OVER h = 9 THEN avg(value) OVER h - 3.5 * stddev_samp(value) OVER h END AS low_raw,
+        CASE WHEN count(value) OVER h = 9 THEN avg(value) OVER h + 3.5 * stddev_samp(value) OVER h END AS up_raw
+      FROM l
+      WINDOW w AS (PARTITION BY metric ORDER BY ts),
+             h AS (PARTITION BY metric ORDER BY ts ROWS BETWEEN 9 PRECEDING AND 1 PRECEDING)),
+b AS (SELECT metric, ts, value, previous {shown if centred else judged}
+      FROM r
+      WINDOW j AS (PARTITION BY metric ORDER BY ts ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
+             c AS (PARTITION BY metric ORDER BY ts ROWS BETWEEN 4 PRECEDING AND 4 FOLLOWING))
+"""
+    if centred:
+        return out + "SELECT metric, ts, value, low, up FROM b"
+    verdict = f"""
+, v AS (SELECT metric, ts, value, low, up,
+          abs(1 - value / NULLIF(previous, 0)) AS change,
+          coalesce(low IS NOT NULL AND up IS NOT NULL AND value IS NOT NULL
+                   AND (value < low OR value > up)
+                   AND (abs(1 - value / NULLIF(previous, 0)) > 0.3
+                        OR (previous = 0 AND value <> 0)), false) AS is_anomaly
+        FROM b)
+SELECT metric, ts, value, low, up, change, is_anomaly FROM v
+"""
+    if last_only:
+        verdict += " WHERE ts = (SELECT max(ts) FROM s)"
+    return out + verdict
+
+
+_WHOLE_SERIES_SQL = (BUCKET_SERIES_SQL
+                     .replace("WHERE time >= TIMESTAMPTZ '2026-04-01 00:00:00+00' AND time < TIMESTAMPTZ '2026-04-02 02:15:00+00'",
+                              "WHERE time IS NOT NULL"))
+
+METRIC_ALERTS_SQL = _bands_sql(BUCKET_SERIES_SQL, last_only=True, centred=False)
+ANOMALY_BACKTEST_SQL = _bands_sql(_WHOLE_SERIES_SQL, last_only=False, centred=False)
+ANOMALY_BANDS_SQL = _bands_sql(BUCKET_SERIES_SQL, last_only=False, centred=True)

@@ -127,3 +127,19 @@ def test_fill_gaps_adds_missing_buckets(spark, odd_dir, tmp_path):
     last = (end - dt.timedelta(minutes=15)).replace(tzinfo=None)
     assert all(r.ts.replace(tzinfo=None) == last for r in rows)
     assert len(rows) == 6
+
+
+@pytest.mark.parametrize("job,sql", [
+    (alerts.metric_alerts, alerts.METRIC_ALERTS_SQL),
+    (alerts.anomaly_backtest, alerts.ANOMALY_BACKTEST_SQL),
+    (alerts.anomaly_bands, alerts.ANOMALY_BANDS_SQL),
+])
+@pytest.mark.parametrize("which", ["odd", "mid"])
+def test_rule_matches_sql(spark, job, sql, which, odd_dir, sf_mid, tmp_path):
+    data_dir = odd_dir if which == "odd" else sf_mid
+    kwargs = {}
+    if job is alerts.metric_alerts:
+        kwargs = {"outbox_dir": str(tmp_path / "o"), "series_dir": str(tmp_path / "s")}
+    got = job(spark, data_dir, **kwargs)
+    want = duckdb_rows(data_dir, sql)
+    assert_same_rows(got, want)
