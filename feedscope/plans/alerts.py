@@ -243,3 +243,15 @@ _WHOLE_SERIES_SQL = (BUCKET_SERIES_SQL
 METRIC_ALERTS_SQL = _bands_sql(BUCKET_SERIES_SQL, last_only=True, centred=False)
 ANOMALY_BACKTEST_SQL = _bands_sql(_WHOLE_SERIES_SQL, last_only=False, centred=False)
 ANOMALY_BANDS_SQL = _bands_sql(BUCKET_SERIES_SQL, last_only=False, centred=True)
+
+
+METRIC_ALERTS_FILL_GAPS_SQL = _bands_sql(f"""
+WITH grid AS (
+  SELECT generate_series AS ts FROM generate_series(TIMESTAMP '2026-04-01 00:00:00',
+                                                   TIMESTAMP '2026-04-02 02:00:00',
+                                                   INTERVAL 15 MINUTE)),
+series AS ({BUCKET_SERIES_SQL})
+SELECT grid.ts, coalesce(dau_feed, 0) AS dau_feed, coalesce(views, 0) AS views,
+       coalesce(likes, 0) AS likes, ctr, coalesce(dau_msgs, 0) AS dau_msgs,
+       coalesce(messages, 0) AS messages
+FROM grid LEFT JOIN series USING (ts)""", last_only=True, centred=False)

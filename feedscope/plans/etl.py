@@ -81,30 +81,29 @@ def user_day_activity(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY
     return merge_user_day(feed, msgs)
 
 
-USER_DAY_ACTIVITY_SQL = """
-WITH d AS (SELECT DATE '2026-03-31' AS day),
-k_feed AS (
+def _activity_sql(first: str, last: str) -> str:
+    """SQL of the merged user-day table for every day from ``first`` to ``last``."""
+    in_range = (f"CAST(timezone('UTC', time) AS DATE) BETWEEN DATE '{first}' AND DATE '{last}'")
+    return f"""
+WITH k_feed AS (
   SELECT CAST(timezone('UTC', time) AS DATE) AS event_date, user_id,
          CASE WHEN gender = 1 THEN 'male' ELSE 'female' END AS gender, age, os,
          count(*) FILTER (WHERE action = 'like') AS likes,
          count(*) FILTER (WHERE action = 'view') AS views
-  FROM feed_actions WHERE CAST(timezone('UTC', time) AS DATE) = (SELECT day FROM d)
-  GROUP BY 1, 2, 3, 4, 5),
+  FROM feed_actions WHERE {in_range} GROUP BY 1, 2, 3, 4, 5),
 k_sent AS (
   SELECT CAST(timezone('UTC', time) AS DATE) AS event_date, user_id,
          CASE WHEN gender = 1 THEN 'male' ELSE 'female' END AS gender, age, os,
          count(*) AS messages_sent, count(DISTINCT reciever_id) AS users_sent
-  FROM message_actions WHERE CAST(timezone('UTC', time) AS DATE) = (SELECT day FROM d)
-  GROUP BY 1, 2, 3, 4, 5),
+  FROM message_actions WHERE {in_range} GROUP BY 1, 2, 3, 4, 5),
 recv AS (
-  SELECT reciever_id AS user_id, count(*) AS messages_received,
-         count(DISTINCT user_id) AS users_received
-  FROM message_actions WHERE CAST(timezone('UTC', time) AS DATE) = (SELECT day FROM d)
-    AND reciever_id IS NOT NULL GROUP BY 1),
+  SELECT CAST(timezone('UTC', time) AS DATE) AS event_date, reciever_id AS user_id,
+         count(*) AS messages_received, count(DISTINCT user_id) AS users_received
+  FROM message_actions WHERE {in_range} AND reciever_id IS NOT NULL GROUP BY 1, 2),
 sent AS (
   SELECT s.*, coalesce(r.messages_received, 0) AS messages_received,
          coalesce(r.users_received, 0) AS users_received
-  FROM k_sent s LEFT JOIN recv r USING (user_id))
+  FROM k_sent s LEFT JOIN recv r USING (event_date, user_id))
 SELECT event_date, user_id, gender, age, os,
        sum(likes)::BIGINT AS likes, sum(views)::BIGINT AS views,
        sum(messages_received)::BIGINT AS messages_received,
@@ -120,6 +119,22 @@ GROUP BY 1, 2, 3, 4, 5
 """
 
 
+def _slices_sql(activity_sql: str) -> str:
+    """SQL of the gender, OS and age slice sums over a user-day table given as SQL."""
+    sums = ("sum(likes)::BIGINT AS likes, sum(views)::BIGINT AS views, "
+            "sum(messages_received)::BIGINT AS messages_received, "
+            "sum(messages_sent)::BIGINT AS messages_sent, "
+            "sum(users_received)::BIGINT AS users_received, sum(users_sent)::BIGINT AS users_sent")
+    labels = ["'gender - ' || gender", "'os - ' || coalesce(os, 'unknown')",
+              "'age - ' || coalesce(CAST(age AS VARCHAR), 'unknown')"]
+    parts = [f"SELECT event_date, {label} AS metrics, {sums} FROM a GROUP BY 1, 2"
+             for label in labels]
+    return f"WITH a AS ({activity_sql})\n" + "\nUNION ALL\n".join(parts)
+
+
+USER_DAY_ACTIVITY_SQL = _activity_sql(DEFAULT_DAY, DEFAULT_DAY)
+
+
 def _slice_table(spark: SparkSession, data_dir: str, name: str, path: str | None) -> str:
     return path or f"{job_dir(spark, 'tables', table_path(data_dir, 'feed_actions'))}/{name}"
 
@@ -147,21 +162,7 @@ def daily_slice_metrics(spark: SparkSession, data_dir: str, day: str = DEFAULT_D
     return _read_slices(spark, path, d, d)
 
 
-DAILY_SLICE_METRICS_SQL = (
-    "WITH a AS (" + USER_DAY_ACTIVITY_SQL + """)
-SELECT event_date, 'gender - ' || gender AS metrics, sum(likes)::BIGINT AS likes,
-       sum(views)::BIGINT AS views, sum(messages_received)::BIGINT AS messages_received,
-       sum(messages_sent)::BIGINT AS messages_sent, sum(users_received)::BIGINT AS users_received,
-       sum(users_sent)::BIGINT AS users_sent FROM a GROUP BY 1, 2
-UNION ALL
-SELECT event_date, 'os - ' || coalesce(os, 'unknown'), sum(likes), sum(views),
-       sum(messages_received), sum(messages_sent), sum(users_received), sum(users_sent)
-FROM a GROUP BY 1, 2
-UNION ALL
-SELECT event_date, 'age - ' || coalesce(CAST(age AS VARCHAR), 'unknown'), sum(likes), sum(views),
-       sum(messages_received), sum(messages_sent), sum(users_received), sum(users_sent)
-FROM a GROUP BY 1, 2
-""")
+DAILY_SLICE_METRICS_SQL = _slices_sql(USER_DAY_ACTIVITY_SQL)
 
 
 def daily_slice_metrics_all_receivers(spark: SparkSession, data_dir: str,
@@ -197,6 +198,9 @@ def daily_slice_metrics_backfill(spark: SparkSession, data_dir: str,
     return _read_slices(spark, path, first, last)
 
 
+DAILY_SLICE_METRICS_BACKFILL_SQL = _slices_sql(_activity_sql("2026-02-23", "2026-04-05"))
+
+
 def _consecutive_chunks(days: list[dt.date], size: int) -> list[list[dt.date]]:
     chunks: list[list[dt.date]] = []
     for d in days:

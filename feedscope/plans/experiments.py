@@ -143,6 +143,24 @@ def ctr_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFra
                             group="exp_group", groups=groups, count_name="users")
 
 
+CTR_HISTOGRAM_SQL = UNITS_SQL + """
+, v AS (SELECT exp_id, exp_group, likes / NULLIF(views, 0)::DOUBLE AS x FROM units
+        WHERE views > 0),
+r AS (SELECT exp_id, min(x) AS lo, max(x) AS hi,
+             CASE WHEN max(x) > min(x) THEN 10 ELSE 1 END AS nb FROM v GROUP BY 1),
+g AS (SELECT DISTINCT a.exp_id, a.exp_group, r.lo, r.hi, r.nb, b.bin
+      FROM arms a JOIN r USING (exp_id), LATERAL (SELECT range::INTEGER + 1 AS bin
+                                                  FROM range(0, r.nb)) b),
+e AS (SELECT *, lo + (bin - 1) * ((hi - lo) / nb) AS bin_lo,
+             CASE WHEN bin = nb THEN hi ELSE lo + bin * ((hi - lo) / nb) END AS bin_hi FROM g)
+SELECT e.exp_id, e.exp_group, e.bin, e.bin_lo, e.bin_hi,
+       count(v.x) FILTER (WHERE v.x >= e.bin_lo AND (v.x < e.lo + e.bin * ((e.hi - e.lo) / e.nb)
+                                                   OR e.bin = e.nb)) AS users
+FROM e LEFT JOIN v ON v.exp_id = e.exp_id AND v.exp_group = e.exp_group
+GROUP BY 1, 2, 3, 4, 5
+"""
+
+
 def _linearized(units: DataFrame) -> DataFrame:
     control = (units.where(F.col("role") == "control").groupBy("exp_id")
                .agg(F.try_divide(F.sum("likes").cast("double"), F.sum("views").cast("double"))

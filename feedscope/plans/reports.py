@@ -130,6 +130,13 @@ def feed_report(spark: SparkSession, data_dir: str, as_of: str = FEED_REPORT_AS_
     return row
 
 
+FEED_REPORT_SQL = """
+WITH s AS (""" + FEED_REPORT_SERIES_SQL + """)
+SELECT DATE '2026-03-31' AS report_date, coalesce(s.dau, 0) AS dau, coalesce(s.views, 0) AS views,
+       coalesce(s.likes, 0) AS likes, s.ctr
+FROM (SELECT 1) one LEFT JOIN s ON s.day = DATE '2026-03-31'
+"""
+
 APP_COLUMNS = ["dau_feed", "ios", "android", "views", "likes", "ctr", "posts", "dau_msgs",
                "messages", "users_both"]
 
@@ -185,6 +192,17 @@ SELECT fk.day, dau_feed, ios, android, views, likes, ctr, posts,
 FROM fk LEFT JOIN mk USING (day) LEFT JOIN bk USING (day)
 """
 
+APP_REPORT_SQL = """
+WITH s AS (""" + APP_REPORT_SERIES_SQL + """)
+SELECT DATE '2026-03-31' AS report_date,
+       coalesce(dau_feed, 0) AS dau_feed, coalesce(ios, 0) AS ios,
+       coalesce(android, 0) AS android, coalesce(views, 0) AS views,
+       coalesce(likes, 0) AS likes, round_even(ctr * 10000, 0) / 10000 AS ctr,
+       coalesce(posts, 0) AS posts, coalesce(dau_msgs, 0) AS dau_msgs,
+       coalesce(messages, 0) AS messages, coalesce(users_both, 0) AS users_both
+FROM (SELECT 1) one LEFT JOIN s ON s.day = DATE '2026-03-31'
+"""
+
 CHART_SERIES = {"posts": "posts", "senders_ios": "msgs_ios",
                 "senders_android": "msgs_android", "messages": "messages",
                 "users_both": "users_both"}
