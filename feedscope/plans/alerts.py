@@ -17,6 +17,7 @@ from feedscope.functions import utc_bucket_start
 from feedscope.functions.time import between_instants, day_start, floor_to_bucket, parse_instant
 from feedscope.operators.anomaly import VERDICT_COLUMNS, latest_per_key, sigma_bands, to_long
 from feedscope.operators.kpis import feed_bucket_kpis, message_bucket_kpis
+from feedscope.plans.daily import feed_bucket_sql
 from feedscope.session import cut_lineage, job_dir
 from feedscope.sources import (
     overwrite_partitions, read_feed, read_messages, read_notifications, table_path, timed,
@@ -57,7 +58,9 @@ def bucket_series(spark: SparkSession, data_dir: str, as_of: str = ALERT_AS_OF)
     return _series_between(spark, data_dir, start, end)
 
 
-BUCKET_SERIES_SQL = """
+def bucket_series_sql(where: str) -> str:
+    """SQL of the bucket series over the log rows matching ``where`` (used in tests)."""
+    return f"""
 WITH f AS (
   SELECT time_bucket(INTERVAL 15 MINUTE, timezone('UTC', time)) AS ts,
          count(DISTINCT user_id) AS dau_feed,
@@ -65,21 +68,21 @@ WITH f AS (
          count(*) FILTER (WHERE action = 'like') AS likes,
          round_even(100.0 * count(*) FILTER (WHERE action = 'like')
            / NULLIF(count(*) FILTER (WHERE action = 'view'), 0) * 100, 0) / 100 AS ctr
-  FROM feed_actions
-  WHERE time >= TIMESTAMPTZ '2026-04-01 00:00:00+00' AND time < TIMESTAMPTZ '2026-04-02 02:15:00+00'
-  GROUP BY 1),
+  FROM feed_actions WHERE {where} GROUP BY 1),
 m AS (
   SELECT time_bucket(INTERVAL 15 MINUTE, timezone('UTC', time)) AS ts,
          count(DISTINCT user_id) AS dau_msgs, count(*) AS messages
-  FROM message_actions
-  WHERE time >= TIMESTAMPTZ '2026-04-01 00:00:00+00' AND time < TIMESTAMPTZ '2026-04-02 02:15:00+00'
-  GROUP BY 1)
+  FROM message_actions WHERE {where} GROUP BY 1)
 SELECT f.ts, dau_feed, views, likes, ctr, coalesce(dau_msgs, 0) AS dau_msgs,
        coalesce(messages, 0) AS messages
 FROM f LEFT JOIN m USING (ts)
 """
 
 
+BUCKET_SERIES_SQL = bucket_series_sql(
+    "time >= TIMESTAMPTZ '2026-04-01 00:00:00+00' AND time < TIMESTAMPTZ '2026-04-02 02:15:00+00'")
+
+
 def fill_gaps(spark: SparkSession, series: DataFrame, start: dt.datetime,
               end: dt.datetime) -> DataFrame:
     """Add a zero row (ctr null) for every missing bucket in [start, end)."""
@@ -181,20 +184,12 @@ def feed_intraday(spark: SparkSession, data_dir: str, as_of: str = INTRADAY_AS_O
     return feed_bucket_kpis(feed.withColumn("ts", utc_bucket_start("time", BUCKET_MINUTES)))
 
 
-FEED_INTRADAY_SQL = """
-SELECT time_bucket(INTERVAL 15 MINUTE, timezone('UTC', time)) AS ts,
-       count(DISTINCT user_id) AS dau_feed,
-       count(*) FILTER (WHERE action = 'view') AS views,
-       count(*) FILTER (WHERE action = 'like') AS likes,
-       round_even(100.0 * count(*) FILTER (WHERE action = 'like')
-         / NULLIF(count(*) FILTER (WHERE action = 'view'), 0) * 100, 0) / 100 AS ctr
-FROM feed_actions
-WHERE time >= TIMESTAMPTZ '2026-04-02 00:00:00+00' AND time < TIMESTAMPTZ '2026-04-02 12:00:00+00'
-GROUP BY 1
-"""
+FEED_INTRADAY_SQL = feed_bucket_sql(
+    "time >= TIMESTAMPTZ '2026-04-02 00:00:00+00' AND time < TIMESTAMPTZ '2026-04-02 12:00:00+00'")
 
 
-def _bands_sql(series_sql: str, last_only: bool, centred: bool) -> str:
+def bands_sql(series_sql: str, last_only: bool = False, centred: bool = False,
+              alerts_only: bool = False) -> str:
     """SQL of the sigma-band rule over a bucket series given as SQL (used in tests)."""
     metrics = ", ".join(f"('{m}', CAST(s.{m} AS DOUBLE))" for m in METRICS)
     shown = """
@@ -221,7 +216,7 @@ b AS (SELECT metric, ts, value, previous {shown if centred else judged}
 """
     if centred:
         return out + "SELECT metric, ts, value, low, up FROM b"
-    verdict = f"""
+    verdict = """
 , v AS (SELECT metric, ts, value, low, up,
           abs(1 - value / NULLIF(previous, 0)) AS change,
           coalesce(low IS NOT NULL AND up IS NOT NULL AND value IS NOT NULL
@@ -229,23 +224,21 @@ b AS (SELECT metric, ts, value, previous {shown if centred else judged}
                    AND (abs(1 - value / NULLIF(previous, 0)) > 0.3
                         OR (previous = 0 AND value <> 0)), false) AS is_anomaly
         FROM b)
-SELECT metric, ts, value, low, up, change, is_anomaly FROM v
 """
+    if alerts_only:
+        return out + verdict + "SELECT metric, ts, value, low, up, change FROM v WHERE is_anomaly"
+    verdict += "SELECT metric, ts, value, low, up, change, is_anomaly FROM v"
     if last_only:
         verdict += " WHERE ts = (SELECT max(ts) FROM s)"
     return out + verdict
 
 
-_WHOLE_SERIES_SQL = (BUCKET_SERIES_SQL
-                     .replace("WHERE time >= TIMESTAMPTZ '2026-04-01 00:00:00+00' AND time < TIMESTAMPTZ '2026-04-02 02:15:00+00'",
-                              "WHERE time IS NOT NULL"))
-
-METRIC_ALERTS_SQL = _bands_sql(BUCKET_SERIES_SQL, last_only=True, centred=False)
-ANOMALY_BACKTEST_SQL = _bands_sql(_WHOLE_SERIES_SQL, last_only=False, centred=False)
-ANOMALY_BANDS_SQL = _bands_sql(BUCKET_SERIES_SQL, last_only=False, centred=True)
+METRIC_ALERTS_SQL = bands_sql(BUCKET_SERIES_SQL, last_only=True)
+ANOMALY_BACKTEST_SQL = bands_sql(bucket_series_sql("time IS NOT NULL"))
+ANOMALY_BANDS_SQL = bands_sql(BUCKET_SERIES_SQL, centred=True)
 
 
-METRIC_ALERTS_FILL_GAPS_SQL = _bands_sql(f"""
+METRIC_ALERTS_FILL_GAPS_SQL = bands_sql(f"""
 WITH grid AS (
   SELECT generate_series AS ts FROM generate_series(TIMESTAMP '2026-04-01 00:00:00',
                                                    TIMESTAMP '2026-04-02 02:00:00',
@@ -254,4 +247,4 @@ series AS ({BUCKET_SERIES_SQL})
 SELECT grid.ts, coalesce(dau_feed, 0) AS dau_feed, coalesce(views, 0) AS views,
        coalesce(likes, 0) AS likes, ctr, coalesce(dau_msgs, 0) AS dau_msgs,
        coalesce(messages, 0) AS messages
-FROM grid LEFT JOIN series USING (ts)""", last_only=True, centred=False)
+FROM grid LEFT JOIN series USING (ts)""", last_only=True)

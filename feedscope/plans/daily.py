@@ -173,17 +173,22 @@ def feed_bucket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_bucket_kpis(feed)
 
 
-FEED_BUCKET_METRICS_SQL = """
+def feed_bucket_sql(where: str) -> str:
+    """SQL of the feed bucket metrics over the rows matching ``where`` (used in tests)."""
+    return f"""
 SELECT time_bucket(INTERVAL 15 MINUTE, timezone('UTC', time)) AS ts,
        count(DISTINCT user_id) AS dau_feed,
        count(*) FILTER (WHERE action = 'view') AS views,
        count(*) FILTER (WHERE action = 'like') AS likes,
        round_even(100.0 * count(*) FILTER (WHERE action = 'like')
          / NULLIF(count(*) FILTER (WHERE action = 'view'), 0) * 100, 0) / 100 AS ctr
-FROM feed_actions WHERE time IS NOT NULL GROUP BY 1
+FROM feed_actions WHERE {where} GROUP BY 1
 """
 
 
+FEED_BUCKET_METRICS_SQL = feed_bucket_sql("time IS NOT NULL")
+
+
 def message_bucket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per 15-minute UTC bucket of the whole message log: distinct senders and messages."""
     msgs = timed(read_messages(spark, data_dir)).withColumn("ts", utc_bucket_start("time"))

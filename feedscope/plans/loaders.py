@@ -64,3 +64,16 @@ def load_message_actions(spark: SparkSession, data_dir: str, table_dir: str | No
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
     """Rows set aside by the loads, with their original columns and the load they came from."""
     return spark.read.parquet(quarantine_dir)
+
+
+LOAD_FEED_ACTIONS_SQL = """
+SELECT user_id, post_id, action, time, gender, age, os, exp_group,
+       CAST(timezone('UTC', time) AS DATE) AS event_date
+FROM feed_actions WHERE time IS NOT NULL
+"""
+
+LOAD_MESSAGE_ACTIONS_SQL = """
+SELECT user_id, reciever_id AS receiver_id, time, gender, age, os,
+       CAST(timezone('UTC', time) AS DATE) AS event_date
+FROM message_actions WHERE time IS NOT NULL
+"""

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from feedscope.functions.time import day_start, parse_day
 from feedscope.operators.anomaly import sigma_bands, to_long
+from feedscope.plans.alerts import bands_sql, bucket_series_sql
+from feedscope.plans.daily import feed_bucket_sql
 from feedscope.session import job_dir
 from feedscope.sources import path_exists, read_notifications, stream_path, table_path
 from feedscope.sources.outbox import merge_into_outbox
@@ -108,3 +110,10 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str, first_day: str = F
     _run(spark, data_dir, handler, base, first_day, end_day, True)
     return _alerts(handler.read(spark)).select(*ALERT_COLUMNS)
 
+
+
+STREAM_RANGE_SQL = ("time >= TIMESTAMPTZ '2026-02-23 00:00:00+00' "
+                    "AND time < TIMESTAMPTZ '2026-04-06 00:00:00+00'")
+STREAM_BUCKET_METRICS_SQL = bucket_series_sql(STREAM_RANGE_SQL)
+STREAM_FEED_INTRADAY_SQL = feed_bucket_sql(STREAM_RANGE_SQL)
+STREAM_ANOMALY_ALERTS_SQL = bands_sql(STREAM_BUCKET_METRICS_SQL, alerts_only=True)

@@ -2,7 +2,9 @@
 
 import pytest
 
-from feedscope.plans import alerts, etl, experiments, reports
+from feedscope.plans import alerts, etl, experiments, loaders, reports
+from feedscope.streaming import jobs as streams
+from feedscope.streaming import loaders as stream_loaders
 from tests.conftest import assert_same_rows, duckdb_rows
 
 
@@ -11,6 +13,10 @@ def _call(job, spark, data_dir, tmp_path):
         return job(spark, data_dir, outbox_dir=str(tmp_path / "o"), series_dir=str(tmp_path / "s"))
     if job is etl.daily_slice_metrics_backfill:
         return job(spark, data_dir, slice_table=str(tmp_path / "t"))
+    if job in (loaders.load_feed_actions, loaders.load_message_actions):
+        return job(spark, data_dir, str(tmp_path / "t"), str(tmp_path / "q"))
+    if job.__module__.startswith("feedscope.streaming"):
+        return job(spark, data_dir, base_dir=str(tmp_path / "b"))
     return job(spark, data_dir)
 
 
@@ -20,6 +26,13 @@ CASES = [
     (experiments.ctr_histogram, experiments.CTR_HISTOGRAM_SQL),
     (reports.feed_report, reports.FEED_REPORT_SQL),
     (reports.app_report, reports.APP_REPORT_SQL),
+    (loaders.load_feed_actions, loaders.LOAD_FEED_ACTIONS_SQL),
+    (loaders.load_message_actions, loaders.LOAD_MESSAGE_ACTIONS_SQL),
+    (stream_loaders.stream_load_feed_actions, loaders.LOAD_FEED_ACTIONS_SQL),
+    (stream_loaders.stream_load_message_actions, loaders.LOAD_MESSAGE_ACTIONS_SQL),
+    (streams.stream_bucket_metrics, streams.STREAM_BUCKET_METRICS_SQL),
+    (streams.stream_feed_intraday, streams.STREAM_FEED_INTRADAY_SQL),
+    (streams.stream_anomaly_alerts, streams.STREAM_ANOMALY_ALERTS_SQL),
 ]
 
 
