@@ -81,7 +81,7 @@ def user_day_activity(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY
     return merge_user_day(feed, msgs)
 
 
-def _activity_sql(first: str, last: str) -> str:
+def _activity_sql(first: str, last: str, keep_all_receivers: bool = False) -> str:
     """SQL of the merged user-day table for every day from ``first`` to ``last``."""
     in_range = (f"CAST(timezone('UTC', time) AS DATE) BETWEEN DATE '{first}' AND DATE '{last}'")
     return f"""
@@ -103,7 +103,18 @@ recv AS (
 sent AS (
   SELECT s.*, coalesce(r.messages_received, 0) AS messages_received,
          coalesce(r.users_received, 0) AS users_received
-  FROM k_sent s LEFT JOIN recv r USING (event_date, user_id))
+  FROM k_sent s LEFT JOIN recv r USING (event_date, user_id)),
+recv_ns AS (
+  SELECT * FROM recv r WHERE NOT EXISTS (
+    SELECT 1 FROM k_sent s WHERE s.event_date = r.event_date AND s.user_id = r.user_id)),
+extra AS (
+  SELECT f.event_date, f.user_id, f.gender, f.age, f.os, r.messages_received, r.users_received
+  FROM recv_ns r JOIN k_feed f USING (event_date, user_id)
+  UNION ALL
+  SELECT r.event_date, r.user_id, 'unknown', NULL, NULL, r.messages_received, r.users_received
+  FROM recv_ns r WHERE NOT EXISTS (
+    SELECT 1 FROM k_feed f WHERE f.event_date = r.event_date AND f.user_id = r.user_id)
+  {"" if keep_all_receivers else "LIMIT 0"})
 SELECT event_date, user_id, gender, age, os,
        sum(likes)::BIGINT AS likes, sum(views)::BIGINT AS views,
        sum(messages_received)::BIGINT AS messages_received,
@@ -114,7 +125,10 @@ FROM (
          0 AS messages_sent, 0 AS users_received, 0 AS users_sent FROM k_feed
   UNION ALL
   SELECT event_date, user_id, gender, age, os, 0, 0, messages_received, messages_sent,
-         users_received, users_sent FROM sent)
+         users_received, users_sent FROM sent
+  UNION ALL
+  SELECT event_date, user_id, gender, age, os, 0, 0, messages_received, 0,
+         users_received, 0 FROM extra)
 GROUP BY 1, 2, 3, 4, 5
 """
 
@@ -165,6 +179,10 @@ def daily_slice_metrics(spark: SparkSession, data_dir: str, day: str = DEFAULT_D
 DAILY_SLICE_METRICS_SQL = _slices_sql(USER_DAY_ACTIVITY_SQL)
 
 
+DAILY_SLICE_METRICS_ALL_RECEIVERS_SQL = _slices_sql(
+    _activity_sql(DEFAULT_DAY, DEFAULT_DAY, keep_all_receivers=True))
+
+
 def daily_slice_metrics_all_receivers(spark: SparkSession, data_dir: str,
                                       day: str = DEFAULT_DAY,
                                       slice_table: str | None = None) -> DataFrame:

@@ -11,6 +11,8 @@ from tests.conftest import assert_same_rows, duckdb_rows
 def _call(job, spark, data_dir, tmp_path):
     if job in (alerts.metric_alerts_fill_gaps, reports.feed_report, reports.app_report):
         return job(spark, data_dir, outbox_dir=str(tmp_path / "o"), series_dir=str(tmp_path / "s"))
+    if job is etl.daily_slice_metrics_all_receivers:
+        return job(spark, data_dir, slice_table=str(tmp_path / "t"))
     if job is etl.daily_slice_metrics_backfill:
         return job(spark, data_dir, slice_table=str(tmp_path / "t"))
     if job in (loaders.load_feed_actions, loaders.load_message_actions):
@@ -22,6 +24,7 @@ def _call(job, spark, data_dir, tmp_path):
 
 CASES = [
     (etl.daily_slice_metrics_backfill, etl.DAILY_SLICE_METRICS_BACKFILL_SQL),
+    (etl.daily_slice_metrics_all_receivers, etl.DAILY_SLICE_METRICS_ALL_RECEIVERS_SQL),
     (alerts.metric_alerts_fill_gaps, alerts.METRIC_ALERTS_FILL_GAPS_SQL),
     (experiments.ctr_histogram, experiments.CTR_HISTOGRAM_SQL),
     (reports.feed_report, reports.FEED_REPORT_SQL),
