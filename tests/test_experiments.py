@@ -98,6 +98,35 @@ def _mw_np(a, b):
     return u, z, min(1.0, math.erfc(z / math.sqrt(2)))
 
 
+def _betainc(a: float, b: float, x: float) -> float:
+    """Regularized incomplete beta by Lentz's continued fraction (independent of Spark)."""
+    if x <= 0 or x >= 1:
+        return 0.0 if x <= 0 else 1.0
+    if x > (a + 1) / (a + b + 2):
+        return 1.0 - _betainc(b, a, 1 - x)
+    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
+                     + a * math.log(x) + b * math.log(1 - x)) / a
+    tiny = 1e-300
+    c, d = 1.0, 1.0 - (a + b) * x / (a + 1)
+    d = 1.0 / (d if abs(d) > tiny else tiny)
+    f = d
+    for m in range(1, 10_000):
+        for num in (m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m)),
+                    -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))):
+            d = 1.0 + num * d
+            d = 1.0 / (d if abs(d) > tiny else tiny)
+            c = 1.0 + num / c
+            c = c if abs(c) > tiny else tiny
+            f *= c * d
+        if abs(c * d - 1.0) < 1e-15:
+            break
+    return front * f
+
+
+def test_student_tail_matches_continued_fraction():
+    assert _betainc(5.0, 0.5, 10 / (10 + 2.228138851986 ** 2)) == pytest.approx(0.05, abs=1e-9)
+
+
 def test_tests_match_brute_force(spark, sf_mid):
     units = _units_pd(spark, sf_mid)
     welch = {r.exp_id: r for r in ex.welch_ttest_ctr(spark, sf_mid).collect()}
@@ -108,6 +137,8 @@ def test_tests_match_brute_force(spark, sf_mid):
         t, df = _welch_np(a, b)
         assert welch[exp_id].t == pytest.approx(t, rel=1e-9)
         assert welch[exp_id].df == pytest.approx(df, rel=1e-9)
+        p = _betainc(df / 2, 0.5, df / (df + t * t))
+        assert welch[exp_id].p_value == pytest.approx(p, rel=1e-8, abs=1e-12)
         u, z, p = _mw_np(a, b)
         assert mw[exp_id].u == pytest.approx(u)
         assert mw[exp_id].z == pytest.approx(z, rel=1e-9)
