@@ -15,14 +15,12 @@ from pyspark.sql import functions as F
 from feedscope.functions import hash_index, hash_uniform, poisson1_weight
 from feedscope.functions.stats import poisson_weight
 from feedscope.session import cut_lineage
-from feedscope.sources.tables import bounded_broadcast
 
 NUMBERING_BUCKETS = 1024
 UNIT_BROADCAST_ROWS = 2_000_000
 # Cells of at least this many identical units draw one pooled Poisson(k) weight; measured
 # break-even of one exact Poisson(k) inversion against k per-unit Poisson(1) weights.
 POOL_FROM = 256
-CELL_BROADCAST_ROWS = 1_000_000
 
 
 def _spread(spark: SparkSession, df: DataFrame, per_core: int = 2) -> DataFrame:
@@ -30,44 +28,45 @@ def _spread(spark: SparkSession, df: DataFrame, per_core: int = 2) -> DataFrame:
     return df.repartition(max(1, spark.sparkContext.defaultParallelism * per_core))
 
 
-def poisson_bootstrap(units: DataFrame, keys: list[str], unit: str = "user_id",
-                      num: str = "likes", den: str = "views", replicates: int = 2000,
-                      seed: int = 20240101, pool_from: int = POOL_FROM) -> DataFrame:
+def poisson_bootstrap(units: DataFrame, keys: list[str], num: str = "likes",
+                      den: str = "views", replicates: int = 2000, seed: int = 20240101,
+                      pool_from: int = POOL_FROM) -> DataFrame:
     """Per (keys, replicate): sum(w*num) / sum(w*den) with w ~ Poisson(1) per unit.
 
     The same weight multiplies numerator and denominator. Null when the weighted
     denominator is 0.
 
-    Units with equal (num, den) in a key are exchangeable, and the sum of k independent
-    Poisson(1) weights is exactly Poisson(k). So a cell of at least ``pool_from`` such units
-    draws one Poisson(k) weight per replicate (exact inversion) instead of k weights; smaller
-    cells keep one weight per unit. The bootstrap distribution is unchanged, and the work
-    no longer grows with the size of the large cells, which in heavy-tailed activity data
-    (one view, no like) hold most of the users.
+    Units with equal (num, den) in a key are exchangeable, so the units are first reduced to
+    cells (keys, num, den) with their size k, by one partially aggregated shuffle. A cell of
+    fewer than ``pool_from`` units expands to k rows, one independent Poisson(1) weight each
+    (units are told apart by their index in the cell). A larger cell draws a single
+    Poisson(k) weight, exactly the distribution of the sum of its k unit weights, by exact
+    inversion. The bootstrap distribution is unchanged, and the work no longer grows with
+    the size of the large cells, which in heavy-tailed activity data (one view, no like)
+    hold most of the users.
     """
     spark = units.sparkSession
-    units = cut_lineage(spark, units.select(*keys, unit, num, den))
-    cell_key = [*keys, num, den]
-    cells = cut_lineage(spark, units.groupBy(*cell_key).agg(F.count("*").alias("_k")))
-    pooled = cells.where(F.col("_k") >= pool_from)
-    singles = units.join(bounded_broadcast(pooled.select(*cell_key), CELL_BROADCAST_ROWS),
-                         cell_key, "left_anti")
-
-    fanned = _spread(spark, singles).withColumn(
-        "replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-    weight = poisson1_weight(hash_uniform(seed, *keys, "replicate", unit))
-    per_unit = fanned.select(*keys, "replicate", (weight * F.col(num)).alias("_num"),
-                             (weight * F.col(den)).alias("_den"))
-
-    cell_reps = _spread(spark, pooled).withColumn(
-        "replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-    cell_u = hash_uniform(seed + 1, *keys, "replicate", num, den)
-    big_weight = poisson_weight(cell_u, F.col("_k").cast("double"))
-    per_cell = cell_reps.select(*keys, "replicate", (big_weight * F.col(num)).alias("_num"),
-                                (big_weight * F.col(den)).alias("_den"))
-
-    sums = per_unit.unionByName(per_cell).groupBy(*keys, "replicate").agg(
-        F.sum("_num").alias("_num"), F.sum("_den").alias("_den"))
+    cells = units.groupBy(*keys, num, den).agg(F.count("*").alias("_k"))
+    reps = F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate")
+
+    # cells below the pooling size: one row and one Poisson(1) weight per unit; the uniform
+    # is its own column so the inverse-CDF comparisons reuse one hash per row
+    small = (_spread(spark, cells.where(F.col("_k") < pool_from))
+             .select(*keys, num, den, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_k")))
+                     .alias("_j"))
+             .select(*keys, num, den, "_j", reps)
+             .withColumn("_u", hash_uniform(seed, *keys, "replicate", num, den, "_j"))
+             .withColumn("_w", poisson1_weight(F.col("_u"))))
+    # pooled cells: one exact Poisson(k) weight per replicate
+    big = (_spread(spark, cells.where(F.col("_k") >= pool_from))
+           .select(*keys, num, den, "_k", reps)
+           .withColumn("_u", hash_uniform(seed, *keys, "replicate", num, den))
+           .withColumn("_w", poisson_weight(F.col("_u"), F.col("_k").cast("double"))))
+    weighted = small.select(*keys, "replicate", num, den, "_w").unionByName(
+        big.select(*keys, "replicate", num, den, "_w"))
+    sums = weighted.groupBy(*keys, "replicate").agg(
+        F.sum(F.col("_w") * F.col(num)).alias("_num"),
+        F.sum(F.col("_w") * F.col(den)).alias("_den"))
     return sums.select(*keys, F.col("replicate").cast("int").alias("replicate"),
                        F.try_divide(F.col("_num").cast("double"),
                                     F.col("_den").cast("double")).alias("ctr"))
