@@ -36,12 +36,8 @@ def experiment_arms(experiments: DataFrame) -> DataFrame:
                        "period_start", "period_end")
 
 
-def experiment_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Units ``(exp_id, exp_group, role, user_id, likes, views, ctr)`` of every experiment.
-
-    A user seen in both groups of an experiment is two units; rows with null exp_group or
-    time belong to no unit; units with only other actions have likes and views 0.
-    """
+def experiment_events(feed: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Feed rows inside an experiment's period and groups, tagged with exp_id and role."""
     arms = experiment_arms(experiments).select("exp_id", "exp_group", "role",
                                                "period_start", "period_end")
     span = arms.agg(F.min("period_start"), F.max("period_end")).first()
@@ -53,6 +49,16 @@ def experiment_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     joined = events.join(arms, (F.col("_grp") == F.col("exp_group"))
                          & (F.col("time") >= F.col("period_start"))
                          & (F.col("time") < F.col("period_end")))
+    return joined.select("exp_id", "exp_group", "role", "user_id", "action", "time")
+
+
+def experiment_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Units ``(exp_id, exp_group, role, user_id, likes, views, ctr)`` of every experiment.
+
+    A user seen in both groups of an experiment is two units; rows with null exp_group or
+    time belong to no unit; units with only other actions have likes and views 0.
+    """
+    joined = experiment_events(feed, experiments)
     units = joined.groupBy("exp_id", "exp_group", "role", "user_id").agg(
         count_action("like").alias("likes"), count_action("view").alias("views"))
     return units.withColumn("ctr", ctr("likes", "views"))

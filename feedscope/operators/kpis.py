@@ -9,16 +9,12 @@ of the one-way-per-distinct-column expansion Spark would otherwise plan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.functions import count_action, ctr, ctr_percent
 
 
-def _names(keys: list[str]) -> list[str]:
-    return list(keys)
-
-
 def feed_kpis(feed: DataFrame, keys: list[str]) -> DataFrame:
     """Per grain ``keys``: dau_feed, likes, views, ctr, ios, android and posts.
 
@@ -26,7 +22,7 @@ def feed_kpis(feed: DataFrame, keys: list[str]) -> DataFrame:
     with a row whose os is exactly ``'iOS'`` or ``'Android'``; ``posts`` counts distinct
     non-null post ids; likes and views count rows whose action is exactly 'like' or 'view'.
     """
-    keys = _names(keys)
+    keys = list(keys)
     slim = feed.select(*keys, "user_id", "post_id", "action", "os")
     per_member = (
         slim.groupingSets([[*keys, "user_id"], [*keys, "post_id"]], *keys, "user_id", "post_id")
@@ -52,7 +48,7 @@ def feed_kpis(feed: DataFrame, keys: list[str]) -> DataFrame:
 
 def feed_activity(feed: DataFrame, keys: list[str]) -> DataFrame:
     """Per grain: distinct users (any action), likes and views, without post counts."""
-    keys = _names(keys)
+    keys = list(keys)
     per_user = feed.groupBy(*keys, "user_id").agg(
         count_action("like").alias("likes"), count_action("view").alias("views"))
     return per_user.groupBy(*keys).agg(
@@ -64,7 +60,7 @@ def feed_activity(feed: DataFrame, keys: list[str]) -> DataFrame:
 
 def message_kpis(msgs: DataFrame, keys: list[str]) -> DataFrame:
     """Per grain: dau_msgs (distinct senders), messages (rows), ios and android senders."""
-    keys = _names(keys)
+    keys = list(keys)
     per_sender = msgs.groupBy(*keys, "user_id").agg(
         F.count("*").alias("messages"),
         F.max((F.col("os") == "iOS").cast("int")).alias("_ios"),
@@ -84,7 +80,7 @@ def service_use(feed: DataFrame, msgs: DataFrame, keys: list[str]) -> DataFrame:
     Both logs are tagged and unioned, so one aggregation (with partial aggregation on each
     side) replaces two distincts and a join.
     """
-    keys = _names(keys)
+    keys = list(keys)
     tagged = (feed.select(*keys, "user_id", F.lit(1).alias("_f"), F.lit(0).alias("_m"))
               .unionByName(msgs.select(*keys, "user_id", F.lit(0).alias("_f"),
                                        F.lit(1).alias("_m"))))
@@ -118,15 +114,6 @@ def message_bucket_kpis(msgs: DataFrame, bucket: str = "ts") -> DataFrame:
     )
 
 
-def zero_fill(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Replace nulls left by an outer join with 0 in count columns only."""
-    return df.fillna(0, subset=cols)
-
-
-def as_double(col: str) -> Column:
-    return F.col(col).cast("double")
-
-
 def app_kpis(feed: DataFrame, msgs: DataFrame, keys: list[str]) -> DataFrame:
     """Feed and messenger KPIs per grain from one scan of each log and one shuffle.
 
@@ -135,7 +122,7 @@ def app_kpis(feed: DataFrame, msgs: DataFrame, keys: list[str]) -> DataFrame:
     dau_feed, ios, android, views, likes, ctr (unrounded), posts, dau_msgs, msgs_ios,
     msgs_android, messages and users_both (feed row and sent message in the same grain).
     """
-    keys = _names(keys)
+    keys = list(keys)
     zero, one = F.lit(0), F.lit(1)
     f = feed.select(
         *keys, "user_id", "post_id", one.alias("_feed"),

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedscope.operators.experiments import experiment_arms, experiment_units
+from feedscope.functions import count_action, utc_day
+from feedscope.operators.experiments import experiment_arms, experiment_events, experiment_units
 from feedscope.operators.histogram import shared_histogram
 from feedscope.operators.resampling import draws_with_replacement, poisson_bootstrap
 from feedscope.operators.significance import mann_whitney_test, welch_test
@@ -46,12 +47,15 @@ def user_experiment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return units_of(spark, data_dir).select(*UNIT_KEY, "likes", "views", "ctr")
 
 
-UNITS_SQL = """
+ARMS_SQL = """
 WITH arms AS (
   SELECT exp_id, kind, control_group AS exp_group, 'control' AS role, start_date, end_date
   FROM experiments
   UNION ALL
-  SELECT exp_id, kind, treatment_group, 'treatment', start_date, end_date FROM experiments),
+  SELECT exp_id, kind, treatment_group, 'treatment', start_date, end_date FROM experiments)
+"""
+
+UNITS_SQL = ARMS_SQL + """,
 units AS (
   SELECT a.exp_id, a.exp_group, a.role, a.kind, f.user_id,
          count(*) FILTER (WHERE f.action = 'like') AS likes,
@@ -67,6 +71,33 @@ FROM units
 """
 
 
+def experiment_daily_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment, group and UTC day of its period: active users, likes, views, pooled CTR.
+
+    Shows whether a difference between groups holds every day or fades after the first days
+    (novelty), and exposes days where one group's traffic breaks down.
+    """
+    events = experiment_events(read_feed(spark, data_dir), read_experiments(spark, data_dir))
+    daily = events.withColumn("day", utc_day("time")).groupBy("exp_id", "exp_group", "day").agg(
+        F.count_distinct("user_id").alias("users"),
+        count_action("like").alias("likes"), count_action("view").alias("views"))
+    return daily.withColumn("ctr", F.try_divide(F.col("likes").cast("double"),
+                                                F.col("views").cast("double")))
+
+
+EXPERIMENT_DAILY_CTR_SQL = ARMS_SQL + """
+SELECT a.exp_id, a.exp_group, CAST(timezone('UTC', f.time) AS DATE) AS day,
+       count(DISTINCT f.user_id) AS users,
+       count(*) FILTER (WHERE f.action = 'like') AS likes,
+       count(*) FILTER (WHERE f.action = 'view') AS views,
+       count(*) FILTER (WHERE f.action = 'like')
+         / NULLIF(count(*) FILTER (WHERE f.action = 'view'), 0)::DOUBLE AS ctr
+FROM feed_actions f JOIN arms a ON f.exp_group = a.exp_group
+ AND CAST(timezone('UTC', f.time) AS DATE) BETWEEN a.start_date AND a.end_date
+GROUP BY 1, 2, 3
+"""
+
+
 def group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units per experiment group, in all and with a defined CTR (0 for empty groups)."""
     counts = units_of(spark, data_dir).groupBy("exp_id", "exp_group").agg(

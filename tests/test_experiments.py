@@ -16,6 +16,7 @@ CASES = [
     (ex.group_mean_ctr, ex.GROUP_MEAN_CTR_SQL),
     (ex.pooled_ctr, ex.POOLED_CTR_SQL),
     (ex.linearize_ratio, ex.LINEARIZE_RATIO_SQL),
+    (ex.experiment_daily_ctr, ex.EXPERIMENT_DAILY_CTR_SQL),
 ]
 
 

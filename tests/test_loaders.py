@@ -5,7 +5,6 @@ import os
 import pytest
 
 from feedscope.plans import loaders
-from tests.conftest import write_tables
 
 
 def _multiset(rows):
