@@ -31,19 +31,28 @@ def user_feed_counts(feed: DataFrame) -> DataFrame:
         count_action("like").alias("likes"), count_action("view").alias("views"))
 
 
-def user_sent_counts(msgs: DataFrame) -> DataFrame:
+def sender_receiver_pairs(msgs: DataFrame) -> DataFrame:
+    """Messages per (sender key, receiver): the one aggregate both message counts derive from.
+
+    Sent and received counts read the log once through this table; Spark reuses its shuffle
+    for both branches. A bulk sender's rows spread over the receivers' hashes.
+    """
+    return keyed(msgs).groupBy(*USER_KEY, "reciever_id").agg(F.count("*").alias("_n"))
+
+
+def user_sent_counts(msgs: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Per sender key: messages_sent (rows) and users_sent (distinct non-null receivers)."""
-    return keyed(msgs).groupBy(*USER_KEY).agg(
-        F.count("*").alias("messages_sent"),
-        F.count_distinct("reciever_id").alias("users_sent"))
+    pairs = pairs if pairs is not None else sender_receiver_pairs(msgs)
+    return pairs.groupBy(*USER_KEY).agg(
+        F.sum("_n").alias("messages_sent"), F.count("reciever_id").alias("users_sent"))
 
 
-def user_received_counts(msgs: DataFrame) -> DataFrame:
+def user_received_counts(msgs: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Per receiver and day: messages_received (rows) and users_received (distinct senders)."""
-    return (msgs.where(F.col("reciever_id").isNotNull())
-            .withColumn("event_date", utc_day("time"))
+    pairs = pairs if pairs is not None else sender_receiver_pairs(msgs)
+    return (pairs.where(F.col("reciever_id").isNotNull())
             .groupBy("event_date", F.col("reciever_id").alias("receiver_id"))
-            .agg(F.count("*").alias("messages_received"),
+            .agg(F.sum("_n").alias("messages_received"),
                  F.count_distinct("user_id").alias("users_received")))
 
 
@@ -56,8 +65,9 @@ def user_day_activity(feed: DataFrame, msgs: DataFrame,
     user's feed keys that day, or to one key labelled unknown when there is none.
     """
     feed_keys = user_feed_counts(feed)
-    sent = user_sent_counts(msgs)
-    received = user_received_counts(msgs).withColumnRenamed("receiver_id", "user_id")
+    pairs = sender_receiver_pairs(msgs)
+    sent = user_sent_counts(msgs, pairs)
+    received = user_received_counts(msgs, pairs).withColumnRenamed("receiver_id", "user_id")
     on_senders = sent.join(received, ["event_date", "user_id"], "left").fillna(0, RECEIVED)
     parts = [feed_keys, on_senders]
     if keep_all_receivers:
