@@ -29,9 +29,15 @@ AA_SEED = 7_300_002
 UNIT_KEY = ["exp_id", "exp_group", "user_id"]
 
 
-def units_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unit table of every experiment in the registry."""
-    return experiment_units(read_feed(spark, data_dir), read_experiments(spark, data_dir))
+def units_of(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
+    """The unit table of the registry's experiments (those matching ``where``, if given).
+
+    Filtering the registry first also narrows the feed scan to those experiments' periods.
+    """
+    registry = read_experiments(spark, data_dir)
+    if where is not None:
+        registry = registry.where(where)
+    return experiment_units(read_feed(spark, data_dir), registry)
 
 
 def _arms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,9 +233,8 @@ def _linearized_long(units: DataFrame) -> DataFrame:
 
 def linearized_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch tests on raw CTR and on linearized likes, control (a) against treatment (b)."""
-    units = units_of(spark, data_dir)
+    units = units_of(spark, data_dir, F.col("kind") == "ab")
     ab = read_experiments(spark, data_dir).where(F.col("kind") == "ab").select("exp_id")
-    units = units.join(ab, "exp_id", "left_semi")
     res = welch_test(_linearized_long(units), ["exp_id", "metric"], "role", "value",
                      "control", "treatment")
     grid = ab.withColumn("metric", F.explode(F.array(F.lit("ctr"), F.lit("linearized_likes"))))
@@ -305,9 +310,7 @@ def bootstrap_ctr_histogram(spark: SparkSession, data_dir: str,
 
 
 def _aa_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    aa = read_experiments(spark, data_dir).where(F.col("kind") == "aa").select("exp_id")
-    return units_of(spark, data_dir).join(aa, "exp_id", "left_semi").where(
-        F.col("ctr").isNotNull())
+    return units_of(spark, data_dir, F.col("kind") == "aa").where(F.col("ctr").isNotNull())
 
 
 def _draws(spark: SparkSession, data_dir: str, rounds: int, size: int, seed: int) -> DataFrame:
@@ -369,7 +372,7 @@ def ab_test(spark: SparkSession, data_dir: str, exp_id: int = AB_EXPERIMENT,
     Writes the bootstrap replicates and the per-group CTR histogram (shared bins) beside the
     result, under ``output_dir`` (by default the session's work folder).
     """
-    units = cut_lineage(spark, units_of(spark, data_dir).where(F.col("exp_id") == F.lit(exp_id)))
+    units = cut_lineage(spark, units_of(spark, data_dir, F.col("exp_id") == F.lit(exp_id)))
     welch = welch_test(units, ["exp_id"], "role", "ctr", "treatment", "control")
     mw = mann_whitney_test(units, ["exp_id"], "role", "ctr", "treatment", "control")
     means = welch.select("exp_id", "mean_a", "mean_b")
