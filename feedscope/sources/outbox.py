@@ -1,7 +1,7 @@
 """The notification outbox: messages queued for team chats, each sent at most once.
 
 The history of past deliveries is the ``notifications`` table (read-only input). Rows added
-by jobs go to an outbox table of their own, one folder per merge run. A message is
+by jobs go to an outbox table of their own, partitioned by bucket date and merge run. A message is
 identified by ``(kind, metric, bucket_ts)`` with null metric matching null metric; a merge
 adds a candidate only when neither the history nor the outbox holds that message, whatever
 its delivery status. Each added row gets a new notification id above every id in use.
@@ -14,47 +14,72 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from feedscope.functions.time import day_start, utc_day
+from feedscope.session import cut_lineage
 from feedscope.sources.schemas import OUTBOX
 from feedscope.sources.tables import path_exists
 
 MESSAGE_KEY = ["kind", "metric", "bucket_ts"]
 
 
+OUTBOX_TABLE = T.StructType(OUTBOX.fields + [T.StructField("bucket_date", T.DateType()),
+                                              T.StructField("run_id", T.StringType())])
+
+
 def read_outbox(spark: SparkSession, outbox_dir: str) -> DataFrame:
-    """All rows added to an outbox so far (empty when it does not exist yet)."""
+    """All rows added to an outbox so far (empty when it does not exist yet).
+
+    The outbox is partitioned by the UTC date of the message's bucket and by merge run, so
+    a merge reads only the days its candidates fall on.
+    """
     if not path_exists(spark, outbox_dir):
-        return spark.createDataFrame([], OUTBOX)
-    return spark.read.schema(OUTBOX).parquet(outbox_dir)
+        return spark.createDataFrame([], OUTBOX_TABLE)
+    return spark.read.schema(OUTBOX_TABLE).parquet(outbox_dir)
 
 
 def merge_into_outbox(spark: SparkSession, candidates: DataFrame, history: DataFrame,
                       outbox_dir: str) -> DataFrame:
     """Append candidates ``(kind, metric, bucket_ts, text)`` not yet recorded; return them.
 
-    The added rows are written to a new run folder and read back from it, so the returned
+    The added rows are written under a new run id and read back by it, so the returned
     DataFrame stays the same however often it is evaluated, and a second merge right after
-    finds every message recorded and adds nothing.
+    finds every message recorded and adds nothing. The duplicate check reads only the
+    history and outbox rows of the candidates' bucket dates (a pushed-down range and
+    partition pruning); new ids continue above the largest id in use.
     """
-    queued = read_outbox(spark, outbox_dir)
-    known = (history.select(*MESSAGE_KEY, "notification_id")
-             .unionByName(queued.select(*MESSAGE_KEY, "notification_id")))
-    seen = known.select(*MESSAGE_KEY).distinct().alias("k")
-    cand = candidates.select(*MESSAGE_KEY, "text").alias("c")
-    cond = ((F.col("c.kind") == F.col("k.kind"))
-            & F.col("c.metric").eqNullSafe(F.col("k.metric"))
-            & (F.col("c.bucket_ts") == F.col("k.bucket_ts")))
-    added = cand.join(seen, cond, "left_anti")
-    top_id = known.agg(F.max("notification_id")).first()[0] or 0
-    # one merge adds at most one row per metric or report, so a single ordered window is small
-    order = Window.orderBy("kind", "metric", "bucket_ts")
-    rows = (added
-            .withColumn("notification_id", F.lit(top_id) + F.row_number().over(order))
-            .withColumn("queued_at", F.lit(dt.datetime.now(dt.timezone.utc)))
-            .select(*[f.name for f in OUTBOX.fields]))
-    run_dir = f"{outbox_dir.rstrip('/')}/run={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    rows.write.mode("errorifexists").parquet(run_dir)
-    return spark.read.schema(OUTBOX).parquet(run_dir).select("kind", "metric", "bucket_ts", "text")
+    cand = cut_lineage(spark, candidates.select(*MESSAGE_KEY, "text")
+                       .withColumn("bucket_date", utc_day("bucket_ts")))
+    days = [r[0] for r in cand.select("bucket_date").distinct().collect()]
+    run_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    if days:
+        lo = day_start(min(days))
+        hi = day_start(max(days) + dt.timedelta(days=1))
+        past = history.where((F.col("bucket_ts") >= F.lit(lo)) & (F.col("bucket_ts") < F.lit(hi)))
+        queued = read_outbox(spark, outbox_dir).where(F.col("bucket_date").isin(days))
+        known = (past.select(*MESSAGE_KEY, "notification_id")
+                 .unionByName(queued.select(*MESSAGE_KEY, "notification_id")))
+        seen = known.select(*MESSAGE_KEY).distinct().alias("k")
+        c = cand.alias("c")
+        cond = ((F.col("c.kind") == F.col("k.kind"))
+                & F.col("c.metric").eqNullSafe(F.col("k.metric"))
+                & (F.col("c.bucket_ts") == F.col("k.bucket_ts")))
+        added = c.join(seen, cond, "left_anti")
+        top_id = max(history.agg(F.max("notification_id")).first()[0] or 0,
+                     read_outbox(spark, outbox_dir).agg(F.max("notification_id")).first()[0] or 0)
+        # one merge adds at most one row per metric or report and bucket: a small window
+        order = Window.orderBy("kind", "metric", "bucket_ts")
+        rows = (added
+                .withColumn("notification_id", F.lit(top_id) + F.row_number().over(order))
+                .withColumn("queued_at", F.lit(dt.datetime.now(dt.timezone.utc)))
+                .withColumn("run_id", F.lit(run_id))
+                .select(*[f.name for f in OUTBOX_TABLE.fields]))
+        (rows.write.mode("append").partitionBy("bucket_date", "run_id").parquet(outbox_dir))
+    out = read_outbox(spark, outbox_dir).where(F.col("run_id") == F.lit(run_id))
+    if days:
+        out = out.where(F.col("bucket_date").isin(days))
+    return out.select("kind", "metric", "bucket_ts", "text")
 
 
 def dedup_history(notifications: DataFrame) -> DataFrame:
