@@ -67,13 +67,13 @@ def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
 
 
 LOAD_FEED_ACTIONS_SQL = """
-SELECT user_id, post_id, action, time, gender, age, os, exp_group,
+SELECT user_id, post_id, action, timezone('UTC', time) AS time, gender, age, os, exp_group,
        CAST(timezone('UTC', time) AS DATE) AS event_date
 FROM feed_actions WHERE time IS NOT NULL
 """
 
 LOAD_MESSAGE_ACTIONS_SQL = """
-SELECT user_id, reciever_id AS receiver_id, time, gender, age, os,
+SELECT user_id, reciever_id AS receiver_id, timezone('UTC', time) AS time, gender, age, os,
        CAST(timezone('UTC', time) AS DATE) AS event_date
 FROM message_actions WHERE time IS NOT NULL
 """

@@ -14,8 +14,10 @@ def outbox_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OUTBOX_DEDUP_SQL = """
-SELECT kind, metric, bucket_ts, count(DISTINCT notification_id) AS attempts,
-       min(sent_at) AS first_sent_at, max(sent_at) AS last_sent_at,
+SELECT kind, metric, timezone('UTC', bucket_ts) AS bucket_ts,
+       count(DISTINCT notification_id) AS attempts,
+       timezone('UTC', min(sent_at)) AS first_sent_at,
+       timezone('UTC', max(sent_at)) AS last_sent_at,
        coalesce(bool_or(status = 'sent'), false) AS delivered,
        count(DISTINCT chat_id) AS chats
 FROM notifications GROUP BY 1, 2, 3
