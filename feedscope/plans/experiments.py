@@ -392,3 +392,138 @@ def ab_test(spark: SparkSession, data_dir: str, exp_id: int = AB_EXPERIMENT,
                                           groups=groups, count_name="users"),
                          f"{base}/ctr_histogram", ["exp_id"])
     return rows
+
+
+def _student_p_sql(t: str, df: str, steps: int = 20000) -> str:
+    """Two-sided Student-t p-value as a correlated SQL subquery (Simpson's rule, used in tests).
+
+    ``p = 2 / B(df/2, 1/2) * integral over [c, 1] of (1 - s^2)^(df/2 - 1) ds`` with
+    ``c = |t| / sqrt(df + t^2)``; the substitution keeps the integrand smooth.
+    """
+    c = f"(abs({t}) / sqrt({df} + {t} * {t}))"
+    return f"""CASE WHEN {t} IS NULL OR {df} IS NULL THEN NULL ELSE (
+  SELECT least(1.0, 2.0 / exp(lgamma({df} / 2) + lgamma(0.5) - lgamma({df} / 2 + 0.5))
+         * ((1 - {c}) / {steps}) / 3
+         * sum(w * pow(greatest(0.0, 1 - s * s), {df} / 2 - 1)))
+  FROM (SELECT CASE WHEN i = 0 OR i = {steps} THEN 1 WHEN i % 2 = 1 THEN 4 ELSE 2 END AS w,
+               {c} + i * (1 - {c}) / {steps} AS s
+        FROM range(0, {steps} + 1) r(i))) END"""
+
+
+def _normal_p_sql(z: str, steps: int = 20000, span: float = 12.0) -> str:
+    """``min(1, erfc(z / sqrt 2))`` as a correlated SQL subquery (Simpson's rule, used in tests)."""
+    lo = f"({z} / sqrt(2.0))"
+    return f"""CASE WHEN {z} IS NULL THEN NULL ELSE (
+  SELECT least(1.0, 2.0 / sqrt(pi()) * ({span} / {steps}) / 3 * sum(w * exp(-x * x)))
+  FROM (SELECT CASE WHEN i = 0 OR i = {steps} THEN 1 WHEN i % 2 = 1 THEN 4 ELSE 2 END AS w,
+               {lo} + i * {span} / {steps} AS x
+        FROM range(0, {steps} + 1) r(i))) END"""
+
+
+def _welch_sql(source: str, keys: str, a: str, b: str) -> str:
+    """Welch summary per key over ``source`` (columns keys, arm, v)."""
+    return f"""
+SELECT {keys}, n_a, n_b, mean_a, mean_b, t, df, {_student_p_sql('t', 'df')} AS p_value
+FROM (
+  SELECT *, CASE WHEN ok THEN (mean_a - mean_b) / sqrt(var_a / n_a + var_b / n_b) END AS t,
+         CASE WHEN ok THEN pow(var_a / n_a + var_b / n_b, 2)
+              / (pow(var_a / n_a, 2) / (n_a - 1) + pow(var_b / n_b, 2) / (n_b - 1)) END AS df
+  FROM (
+    SELECT *, n_a >= 2 AND n_b >= 2 AND NOT (var_a = 0 AND var_b = 0) AS ok
+    FROM (
+      SELECT {keys},
+             count(v) FILTER (WHERE arm = '{a}') AS n_a, count(v) FILTER (WHERE arm = '{b}') AS n_b,
+             avg(v) FILTER (WHERE arm = '{a}') AS mean_a, avg(v) FILTER (WHERE arm = '{b}') AS mean_b,
+             var_samp(v) FILTER (WHERE arm = '{a}') AS var_a,
+             var_samp(v) FILTER (WHERE arm = '{b}') AS var_b
+      FROM {source} GROUP BY ALL)))
+"""
+
+
+_CTR_VALUES_SQL = """(SELECT exp_id, role AS arm, likes / NULLIF(views, 0)::DOUBLE AS v FROM units)"""
+
+_MANN_WHITNEY_SQL = ("""
+SELECT exp_id, n_a, n_b, u, z, {p} AS p_value
+FROM (
+  SELECT *, CASE WHEN ok THEN (greatest(u, n_a * n_b - u) - n_a * n_b / 2.0 - 0.5) / sqrt(s2) END AS z
+  FROM (
+    SELECT exp_id, n_a, n_b, CASE WHEN n_a > 0 AND n_b > 0 AND s2 > 0 THEN u END AS u, s2,
+           n_a > 0 AND n_b > 0 AND s2 > 0 AS ok
+    FROM (
+      SELECT exp_id, n_a, n_b, r_a - n_a * (n_a + 1) / 2.0 AS u,
+             n_a * n_b / 12.0 * (n_a + n_b + 1 - ties / ((n_a + n_b) * (n_a + n_b - 1.0))) AS s2
+      FROM (
+        SELECT exp_id, count(*) FILTER (WHERE arm = 'treatment') AS n_a,
+               count(*) FILTER (WHERE arm = 'control') AS n_b,
+               sum(mid) FILTER (WHERE arm = 'treatment') AS r_a,
+               sum(c * c - 1.0) AS ties
+        FROM (
+          SELECT exp_id, arm, v,
+                 rank() OVER (PARTITION BY exp_id ORDER BY v)
+                   + (count(*) OVER (PARTITION BY exp_id, v) - 1) / 2.0 AS mid,
+                 count(*) OVER (PARTITION BY exp_id, v)::DOUBLE AS c
+          FROM """ + _CTR_VALUES_SQL + """ WHERE v IS NOT NULL)
+        GROUP BY 1))))
+""").replace("{p}", _normal_p_sql("z"))
+
+WELCH_TTEST_CTR_SQL = UNITS_SQL + """
+, w AS (""" + _welch_sql(_CTR_VALUES_SQL, "exp_id", "treatment", "control") + """)
+SELECT e.exp_id, coalesce(n_a, 0) AS n_a, coalesce(n_b, 0) AS n_b, mean_a, mean_b, t, df, p_value
+FROM experiments e LEFT JOIN w USING (exp_id)
+"""
+
+MANN_WHITNEY_CTR_SQL = UNITS_SQL + """
+, m AS (""" + _MANN_WHITNEY_SQL + """)
+SELECT e.exp_id, coalesce(n_a, 0) AS n_a, coalesce(n_b, 0) AS n_b, u, z, p_value
+FROM experiments e LEFT JOIN m USING (exp_id)
+"""
+
+_LINEARIZED_VALUES_SQL = """(
+  SELECT exp_id, 'ctr' AS metric, role AS arm, likes / NULLIF(views, 0)::DOUBLE AS v FROM units
+  UNION ALL
+  SELECT u.exp_id, 'linearized_likes', u.role,
+         u.likes - CASE WHEN u.views = 0 THEN 0.0 ELSE u.views * c.c END
+  FROM units u LEFT JOIN (SELECT exp_id, sum(likes) / NULLIF(sum(views), 0)::DOUBLE AS c
+                          FROM units WHERE role = 'control' GROUP BY 1) c USING (exp_id))"""
+
+LINEARIZED_TEST_SQL = UNITS_SQL + """
+, w AS (""" + _welch_sql(_LINEARIZED_VALUES_SQL, "exp_id, metric", "control", "treatment") + """)
+SELECT g.exp_id, g.metric, coalesce(n_a, 0) AS n_a, coalesce(n_b, 0) AS n_b, mean_a, mean_b,
+       t, df, p_value
+FROM (SELECT exp_id, m.metric FROM experiments,
+      (VALUES ('ctr'), ('linearized_likes')) m(metric) WHERE kind = 'ab') g
+LEFT JOIN w USING (exp_id, metric)
+"""
+
+EXPERIMENT_SCORECARD_SQL = UNITS_SQL + """
+, w AS (""" + _welch_sql(_CTR_VALUES_SQL, "exp_id", "treatment", "control") + """),
+m AS (""" + _MANN_WHITNEY_SQL + """),
+l AS (""" + _welch_sql("(SELECT * FROM " + _LINEARIZED_VALUES_SQL
+                       + " WHERE metric = 'linearized_likes')", "exp_id", "control", "treatment") + """),
+g AS (SELECT exp_id, count(*) FILTER (WHERE role = 'control') AS users_control,
+             count(*) FILTER (WHERE role = 'treatment') AS users_treatment,
+             sum(likes) FILTER (WHERE role = 'control')
+               / NULLIF(sum(views) FILTER (WHERE role = 'control'), 0)::DOUBLE AS ctr_control,
+             sum(likes) FILTER (WHERE role = 'treatment')
+               / NULLIF(sum(views) FILTER (WHERE role = 'treatment'), 0)::DOUBLE AS ctr_treatment
+      FROM units GROUP BY 1)
+SELECT e.exp_id, e.name, e.kind, coalesce(users_control, 0) AS users_control,
+       coalesce(users_treatment, 0) AS users_treatment, ctr_control, ctr_treatment,
+       w.p_value AS p_welch, m.p_value AS p_mann_whitney, l.p_value AS p_linearized
+FROM experiments e LEFT JOIN g USING (exp_id) LEFT JOIN w USING (exp_id)
+LEFT JOIN m USING (exp_id) LEFT JOIN l USING (exp_id)
+"""
+
+AB_TEST_SQL = UNITS_SQL + """
+, w AS (""" + _welch_sql(_CTR_VALUES_SQL, "exp_id", "treatment", "control") + """),
+m AS (""" + _MANN_WHITNEY_SQL + """)
+SELECT 'welch' AS method, n_a, n_b, mean_a, mean_b,
+       CASE WHEN n_a >= 2 AND n_b >= 2 THEN t END AS statistic,
+       CASE WHEN n_a >= 2 AND n_b >= 2 THEN p_value END AS p_value
+FROM w WHERE exp_id = 4102
+UNION ALL
+SELECT 'mann_whitney', m.n_a, m.n_b, w.mean_a, w.mean_b,
+       CASE WHEN m.n_a >= 2 AND m.n_b >= 2 THEN m.u END,
+       CASE WHEN m.n_a >= 2 AND m.n_b >= 2 THEN m.p_value END
+FROM m JOIN w USING (exp_id) WHERE exp_id = 4102
+"""

@@ -288,3 +288,23 @@ def test_poisson_weight_inverts_the_cdf(spark):
 
     assert got == [inverse(300.0, 0.5), inverse(300.0, 1e-12), inverse(300.0, 1 - 1e-12),
                    inverse(1000.0, 0.9)]
+
+
+TEST_CASES = [
+    (ex.welch_ttest_ctr, ex.WELCH_TTEST_CTR_SQL),
+    (ex.mann_whitney_ctr, ex.MANN_WHITNEY_CTR_SQL),
+    (ex.linearized_test, ex.LINEARIZED_TEST_SQL),
+    (ex.experiment_scorecard, ex.EXPERIMENT_SCORECARD_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", TEST_CASES, ids=[c[0].__name__ for c in TEST_CASES])
+@pytest.mark.parametrize("which", ["odd", "mid"])
+def test_statistics_match_sql(spark, job, sql, which, odd_dir, sf_mid):
+    data_dir = odd_dir if which == "odd" else sf_mid
+    assert_same_rows(job(spark, data_dir), duckdb_rows(data_dir, sql))
+
+
+def test_ab_test_matches_sql(spark, sf_mid, tmp_path):
+    got = ex.ab_test(spark, sf_mid, replicates=20, output_dir=str(tmp_path / "ab"))
+    assert_same_rows(got, duckdb_rows(sf_mid, ex.AB_TEST_SQL))
