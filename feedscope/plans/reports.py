@@ -12,11 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedscope.functions import round_half_even
+from feedscope.functions import ctr, round_half_even, utc_day
 from feedscope.functions.time import between_instants, day_start, parse_instant
 from feedscope.operators.charts import series_range
 from feedscope.operators.kpis import app_kpis, feed_activity
-from feedscope.functions import utc_day
 from feedscope.session import cut_lineage, job_dir
 from feedscope.sources import (
     overwrite_partitions, read_feed, read_messages, read_notifications, table_path,
@@ -33,24 +32,21 @@ def report_day(as_of: str | dt.datetime) -> dt.date:
     return parse_instant(as_of).date() - dt.timedelta(days=1)
 
 
-def _with_day(df: DataFrame) -> DataFrame:
-    return df.withColumn("day", utc_day("time"))
+def _days_of(df: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Rows with time in the UTC days first..last (a pushed-down range), with their day."""
+    start, end = day_start(first), day_start(last + dt.timedelta(days=1))
+    return df.where(between_instants("time", start, end)).withColumn("day", utc_day("time"))
 
 
 def _feed_series(spark: SparkSession, data_dir: str, first: dt.date, last: dt.date) -> DataFrame:
-    start, end = day_start(first), day_start(last + dt.timedelta(days=1))
-    feed = _with_day(read_feed(spark, data_dir).where(between_instants("time", start, end)))
-    per_day = feed_activity(feed, ["day"])
+    per_day = feed_activity(_days_of(read_feed(spark, data_dir), first, last), ["day"])
     return per_day.select("day", "dau", "views", "likes",
-                          round_half_even(F.try_divide(F.col("likes").cast("double"),
-                                                       F.col("views").cast("double")), 4)
-                          .alias("ctr"))
+                          round_half_even(ctr("likes", "views"), 4).alias("ctr"))
 
 
 def _app_series(spark: SparkSession, data_dir: str, first: dt.date, last: dt.date) -> DataFrame:
-    start, end = day_start(first), day_start(last + dt.timedelta(days=1))
-    feed = _with_day(read_feed(spark, data_dir).where(between_instants("time", start, end)))
-    msgs = _with_day(read_messages(spark, data_dir).where(between_instants("time", start, end)))
+    feed = _days_of(read_feed(spark, data_dir), first, last)
+    msgs = _days_of(read_messages(spark, data_dir), first, last)
     return app_kpis(feed, msgs, ["day"]).where(F.col("dau_feed") > 0)
 
 
