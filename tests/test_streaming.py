@@ -89,3 +89,25 @@ def test_stream_alerts_equal_backtest(spark, odd_dir, tmp_path):
     queued = spark.read.parquet(str(tmp_path / "a" / "outbox"))
     keys = [(r.metric, r.bucket_ts) for r in queued.collect()]
     assert len(keys) == len(set(keys))
+
+
+def test_retried_batch_counts_once(spark, tmp_path):
+    from feedscope.streaming.buckets import BucketTable, _feed_events, _message_events
+    from feedscope.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS
+
+    # Made-up events; the same micro-batch is handed over twice, as after a failed commit.
+    t0 = dt.datetime(2026, 3, 2, 9, 1, tzinfo=dt.timezone.utc)
+    feed = spark.createDataFrame([(1, 1, "view", t0, 1, 20, "iOS", 0),
+                                  (1, 1, "view", t0, 1, 20, "iOS", 0),
+                                  (2, 1, "like", t0, 0, 30, "iOS", 1)], FEED_ACTIONS)
+    msgs = spark.createDataFrame([(2, 1, t0, 0, 30, "iOS")], MESSAGE_ACTIONS)
+    batch = _feed_events(feed).unionByName(_message_events(msgs))
+    handler = BucketTable(str(tmp_path / "state"), str(tmp_path / "table"), with_messages=True)
+    handler(batch, 0)
+    first = _rows(handler.read(spark))
+    handler(batch, 0)
+    assert _rows(handler.read(spark)) == first
+    assert [(r[1], r[2], r[3], r[5], r[6]) for r in first] == [(2, 2, 1, 1, 1)]
+    handler(batch, 1)
+    doubled = handler.read(spark).first()
+    assert (doubled.views, doubled.likes, doubled.messages) == (4, 2, 2)
