@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedscope.functions import count_action, ctr
 from feedscope.sources.tables import bounded_broadcast
 
+# Experiment arms are a few dozen bytes each: up to 100,000 (a few MB) are broadcast.
 REGISTRY_BROADCAST_ROWS = 100_000
 
 

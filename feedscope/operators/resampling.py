@@ -17,7 +17,9 @@ from feedscope.functions.stats import poisson_weight
 from feedscope.session import cut_lineage
 
 NUMBERING_BUCKETS = 1024
-UNIT_BROADCAST_ROWS = 2_000_000
+# Numbered units are about 80 bytes each: up to 200,000 (about 16 MB) are broadcast to the
+# draws; larger groups meet the draws in a shuffle join, which is uniform in the index.
+UNIT_BROADCAST_ROWS = 200_000
 # Cells of at least this many identical units draw one pooled Poisson(k) weight; measured
 # break-even of one exact Poisson(k) inversion against k per-unit Poisson(1) weights.
 POOL_FROM = 256

@@ -13,7 +13,9 @@ from feedscope.functions import normal_two_sided_p, welch_columns
 from feedscope.sources.tables import bounded_broadcast
 
 RANK_BUCKETS = 256
-KEY_BROADCAST_ROWS = 100_000
+# Quantile bounds are 255 doubles per key (about 2 KB): at most 10,000 keys (20 MB) are
+# broadcast; more keys use a shuffle join.
+KEY_BROADCAST_ROWS = 10_000
 
 
 def _arm_value(arm: str, side, value: str) -> Column:

@@ -308,3 +308,21 @@ def test_statistics_match_sql(spark, job, sql, which, odd_dir, sf_mid):
 def test_ab_test_matches_sql(spark, sf_mid, tmp_path):
     got = ex.ab_test(spark, sf_mid, replicates=20, output_dir=str(tmp_path / "ab"))
     assert_same_rows(got, duckdb_rows(sf_mid, ex.AB_TEST_SQL))
+
+
+def test_draws_without_broadcast_equal_broadcast(spark, sf_mid, monkeypatch):
+    from feedscope.operators import resampling
+
+    small = ex.aa_resample_draws(spark, sf_mid, rounds=20, size=30).collect()
+    monkeypatch.setattr(resampling, "UNIT_BROADCAST_ROWS", 0)
+    shuffled = ex.aa_resample_draws(spark, sf_mid, rounds=20, size=30).collect()
+    assert sorted(map(tuple, small)) == sorted(map(tuple, shuffled))
+
+
+def test_mann_whitney_without_broadcast(spark, sf_mid, monkeypatch):
+    from feedscope.operators import significance
+
+    before = {r.exp_id: r.u for r in ex.mann_whitney_ctr(spark, sf_mid).collect()}
+    monkeypatch.setattr(significance, "KEY_BROADCAST_ROWS", 0)
+    after = {r.exp_id: r.u for r in ex.mann_whitney_ctr(spark, sf_mid).collect()}
+    assert before == after
