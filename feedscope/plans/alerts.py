@@ -248,3 +248,31 @@ SELECT grid.ts, coalesce(dau_feed, 0) AS dau_feed, coalesce(views, 0) AS views,
        coalesce(likes, 0) AS likes, ctr, coalesce(dau_msgs, 0) AS dau_msgs,
        coalesce(messages, 0) AS messages
 FROM grid LEFT JOIN series USING (ts)""", last_only=True)
+
+
+def alert_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per metric and UTC day of the whole history: buckets judged, alerts raised, their share.
+
+    The rule replayed over every bucket, summed by day: the input for tuning the sigma and
+    change thresholds (too many alerts on ordinary days, or none on an outage day).
+    """
+    verdicts = anomaly_backtest(spark, data_dir).withColumn(
+        "day", F.date_from_unix_date(F.floor(F.unix_seconds("ts") / F.lit(86400)).cast("int")))
+    judged = F.col("low").isNotNull() & F.col("up").isNotNull() & F.col("value").isNotNull()
+    out = verdicts.groupBy("metric", "day").agg(
+        F.count("*").alias("buckets"), F.count_if(judged).alias("judged"),
+        F.count_if("is_anomaly").alias("alerts"))
+    return out.withColumn("alert_rate", F.try_divide(F.col("alerts").cast("double"),
+                                                     F.col("judged").cast("double")))
+
+
+ALERT_RATE_DAILY_SQL = """
+WITH v AS (""" + ANOMALY_BACKTEST_SQL + """)
+SELECT metric, CAST(ts AS DATE) AS day, count(*) AS buckets,
+       count(*) FILTER (WHERE low IS NOT NULL AND up IS NOT NULL AND value IS NOT NULL) AS judged,
+       count(*) FILTER (WHERE is_anomaly) AS alerts,
+       count(*) FILTER (WHERE is_anomaly)
+         / NULLIF(count(*) FILTER (WHERE low IS NOT NULL AND up IS NOT NULL
+                                   AND value IS NOT NULL), 0)::DOUBLE AS alert_rate
+FROM v GROUP BY 1, 2
+"""

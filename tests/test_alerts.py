@@ -133,6 +133,7 @@ def test_fill_gaps_adds_missing_buckets(spark, odd_dir, tmp_path):
     (alerts.metric_alerts, alerts.METRIC_ALERTS_SQL),
     (alerts.anomaly_backtest, alerts.ANOMALY_BACKTEST_SQL),
     (alerts.anomaly_bands, alerts.ANOMALY_BANDS_SQL),
+    (alerts.alert_rate_daily, alerts.ALERT_RATE_DAILY_SQL),
 ])
 @pytest.mark.parametrize("which", ["odd", "mid"])
 def test_rule_matches_sql(spark, job, sql, which, odd_dir, sf_mid, tmp_path):

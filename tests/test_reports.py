@@ -77,3 +77,16 @@ def test_chart_axis_ranges(spark, odd_dir, tmp_path):
     for series, rows in points.toPandas().groupby("series"):
         assert axis[series].axis_min == rows.value.min() - 5
         assert axis[series].axis_max == rows.value.max() + 5
+
+
+def test_os_pivot_and_series_range(spark):
+    from feedscope.operators.charts import os_pivot, series_range
+
+    # Made-up chart points: senders per day and operating system.
+    points = spark.createDataFrame(
+        [("2026-03-30", "iOS", 4.0), ("2026-03-30", "Android", 6.0), ("2026-03-31", "iOS", 5.0)],
+        "day string, os string, value double")
+    wide = {r.day: (r.Android, r.iOS) for r in os_pivot(points, "day", "os", "value").collect()}
+    assert wide == {"2026-03-30": (6.0, 4.0), "2026-03-31": (None, 5.0)}
+    axis = series_range(points, ["os"]).collect()
+    assert {(r.os, r.axis_min, r.axis_max) for r in axis} == {("iOS", -1.0, 10.0), ("Android", 1.0, 11.0)}
