@@ -147,12 +147,30 @@ FROM u GROUP BY 1
 """
 
 
+GRAINS = {"day": "day", "week": "week_start", "month": "month_start"}
+
+
+def feed_dashboard(spark: SparkSession, data_dir: str, grain: str = "week",
+                   dims: tuple[str, ...] = ("os",)) -> DataFrame:
+    """Feed KPIs per UTC day, Monday week or month and any feed columns, values as stored.
+
+    active_users counts distinct users with a row in the group (a user in two groups counts
+    in both); likes, views, CTR and distinct non-null posts as in the daily KPIs.
+    """
+    if grain not in GRAINS:
+        raise ValueError(f"grain must be one of {sorted(GRAINS)}")
+    day = utc_day("time")
+    period = {"day": day, "week": utc_week_start("time"), "month": F.trunc(day, "month")}[grain]
+    name = GRAINS[grain]
+    feed = timed(read_feed(spark, data_dir)).withColumn(name, period)
+    out = feed_kpis(feed, [name, *dims])
+    return out.select(name, *dims, F.col("dau_feed").alias("active_users"),
+                      "likes", "views", "ctr", "posts")
+
+
 def feed_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per Monday-started UTC week and os value as stored: active users, likes, views, CTR, posts."""
-    feed = timed(read_feed(spark, data_dir)).withColumn("week_start", utc_week_start("time"))
-    out = feed_kpis(feed, ["week_start", "os"])
-    return out.select("week_start", "os", F.col("dau_feed").alias("active_users"),
-                      "likes", "views", "ctr", "posts")
+    return feed_dashboard(spark, data_dir, "week", ("os",))
 
 
 FEED_OVERVIEW_SQL = """

@@ -41,3 +41,13 @@ def test_service_overlap_laws(spark, odd_dir):
     for day, row in over.items():
         assert row.feed_only + row.both == dau.get(day, 0)
         assert row.messages_only + row.both == senders.get(day, 0)
+
+
+def test_dashboard_grains_add_up(spark, odd_dir):
+    by_day = daily.feed_dashboard(spark, odd_dir, "day", ("gender",)).groupBy("day").sum("likes", "views")
+    kpis = {r.day: (r.likes, r.views) for r in daily.daily_feed_kpis(spark, odd_dir).collect()}
+    assert {r[0]: (r[1], r[2]) for r in by_day.collect()} == kpis
+    months = daily.feed_dashboard(spark, odd_dir, "month", ()).collect()
+    assert sum(r.views for r in months) == sum(v for _, v in kpis.values())
+    with pytest.raises(ValueError):
+        daily.feed_dashboard(spark, odd_dir, "year")
