@@ -86,13 +86,16 @@ class BucketTable:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # the partial is small (one row per bucket, source and user); cached for two uses
         partial = batch.groupBy("day", "ts", "src", "user_id").agg(
             F.count("*").alias("rows"), F.sum("likes").alias("likes"),
-            F.sum("views").alias("views"))
-        (partial.write.mode("overwrite").partitionBy("day")
-         .parquet(f"{self.partials_dir}/batch_id={batch_id}"))
-        touched = [r[0] for r in spark.read.parquet(f"{self.partials_dir}/batch_id={batch_id}")
-                   .select("day").distinct().collect()]
+            F.sum("views").alias("views")).cache()
+        try:
+            (partial.write.mode("overwrite").partitionBy("day")
+             .parquet(f"{self.partials_dir}/batch_id={batch_id}"))
+            touched = [r[0] for r in partial.select("day").distinct().collect()]
+        finally:
+            partial.unpersist()
         if not touched:
             return
         days = spark.read.parquet(self.partials_dir).where(F.col("day").isin(touched))
