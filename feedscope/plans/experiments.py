@@ -104,6 +104,31 @@ GROUP BY 1, 2, 3
 """
 
 
+def experiment_sequential_welch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment and day of its period: Welch test of per-user CTR on data so far.
+
+    For cutoff day d, each unit's likes and views are summed from the start of the period
+    through d; the test is treatment (a) against control (b) over non-null unit CTRs, as in
+    the final test. Shows how the result evolves as data arrives (and how often an early
+    look would have called it). Each user-day row is repeated only for the cutoffs at or
+    after its day, so the work is bounded by the period length times the user-days.
+    """
+    registry = read_experiments(spark, data_dir)
+    events = experiment_events(read_feed(spark, data_dir), registry)
+    ends = registry.select("exp_id", "end_date")
+    per_day = (events.withColumn("day", utc_day("time"))
+               .groupBy("exp_id", "exp_group", "role", "user_id", "day")
+               .agg(count_action("like").alias("likes"), count_action("view").alias("views"))
+               .join(F.broadcast(ends), "exp_id"))
+    upto = per_day.withColumn("cutoff", F.explode(F.sequence(F.col("day"), F.col("end_date"))))
+    units = upto.groupBy("exp_id", "exp_group", "role", "user_id", "cutoff").agg(
+        F.sum("likes").alias("likes"), F.sum("views").alias("views")
+    ).withColumn("ctr", F.try_divide(F.col("likes").cast("double"), F.col("views").cast("double")))
+    res = welch_test(units, ["exp_id", "cutoff"], "role", "ctr", "treatment", "control")
+    return res.select("exp_id", F.col("cutoff").alias("day"), "n_a", "n_b", "mean_a", "mean_b",
+                      "t", "df", "p_value")
+
+
 def group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units per experiment group, in all and with a defined CTR (0 for empty groups)."""
     counts = units_of(spark, data_dir).groupBy("exp_id", "exp_group").agg(
@@ -527,3 +552,18 @@ SELECT 'mann_whitney', m.n_a, m.n_b, w.mean_a, w.mean_b,
        CASE WHEN m.n_a >= 2 AND m.n_b >= 2 THEN m.p_value END
 FROM m JOIN w USING (exp_id) WHERE exp_id = 4102
 """
+
+
+EXPERIMENT_SEQUENTIAL_WELCH_SQL = ARMS_SQL + """,
+cut AS (SELECT exp_id, CAST(d AS DATE) AS cutoff FROM experiments,
+        generate_series(start_date, end_date, INTERVAL 1 DAY) g(d)),
+units AS (
+  SELECT a.exp_id, c.cutoff, a.role, f.user_id,
+         count(*) FILTER (WHERE f.action = 'like') AS likes,
+         count(*) FILTER (WHERE f.action = 'view') AS views
+  FROM feed_actions f JOIN arms a ON f.exp_group = a.exp_group
+   AND CAST(timezone('UTC', f.time) AS DATE) BETWEEN a.start_date AND a.end_date
+  JOIN cut c ON c.exp_id = a.exp_id AND CAST(timezone('UTC', f.time) AS DATE) <= c.cutoff
+  GROUP BY 1, 2, 3, 4, a.exp_group)
+""" + _welch_sql("(SELECT exp_id, cutoff AS day, role AS arm, likes / NULLIF(views, 0)::DOUBLE AS v "
+                 "FROM units)", "exp_id, day", "treatment", "control")

@@ -295,6 +295,7 @@ TEST_CASES = [
     (ex.mann_whitney_ctr, ex.MANN_WHITNEY_CTR_SQL),
     (ex.linearized_test, ex.LINEARIZED_TEST_SQL),
     (ex.experiment_scorecard, ex.EXPERIMENT_SCORECARD_SQL),
+    (ex.experiment_sequential_welch, ex.EXPERIMENT_SEQUENTIAL_WELCH_SQL),
 ]
 
 
@@ -326,3 +327,13 @@ def test_mann_whitney_without_broadcast(spark, sf_mid, monkeypatch):
     monkeypatch.setattr(significance, "KEY_BROADCAST_ROWS", 0)
     after = {r.exp_id: r.u for r in ex.mann_whitney_ctr(spark, sf_mid).collect()}
     assert before == after
+
+
+def test_sequential_last_day_equals_final_test(spark, sf_mid):
+    seq = ex.experiment_sequential_welch(spark, sf_mid)
+    ends = {r.exp_id: r.end_date for r in spark.read.parquet(f"{sf_mid}/experiments.parquet").collect()}
+    final = {r.exp_id: r for r in ex.welch_ttest_ctr(spark, sf_mid).collect()}
+    for r in seq.collect():
+        if r.day == ends[r.exp_id]:
+            assert (r.n_a, r.n_b) == (final[r.exp_id].n_a, final[r.exp_id].n_b)
+            assert r.p_value == pytest.approx(final[r.exp_id].p_value, rel=1e-9)
