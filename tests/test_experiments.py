@@ -337,3 +337,16 @@ def test_sequential_last_day_equals_final_test(spark, sf_mid):
         if r.day == ends[r.exp_id]:
             assert (r.n_a, r.n_b) == (final[r.exp_id].n_a, final[r.exp_id].n_b)
             assert r.p_value == pytest.approx(final[r.exp_id].p_value, rel=1e-9)
+
+
+@pytest.mark.parametrize("buckets", [1, 7, 1024])
+def test_number_units_is_dense(spark, buckets):
+    from feedscope.operators.resampling import number_units
+
+    # Made-up units: two groups of different sizes, sparse ids.
+    rows = [(1, 1, 1000 + 7 * i) for i in range(53)] + [(1, 2, 5 + 11 * i) for i in range(20)]
+    units = spark.createDataFrame(rows, "exp_id long, exp_group int, user_id long")
+    got = number_units(units, ["exp_id", "exp_group"], buckets=buckets).toPandas()
+    for grp, g in got.groupby("exp_group"):
+        assert sorted(g._idx) == list(range(len(g)))
+    assert len(got) == len(rows)
