@@ -51,3 +51,14 @@ def test_dashboard_grains_add_up(spark, odd_dir):
     assert sum(r.views for r in months) == sum(v for _, v in kpis.values())
     with pytest.raises(ValueError):
         daily.feed_dashboard(spark, odd_dir, "year")
+
+
+def test_approx_dau_within_error_on_larger_days(spark):
+    import os
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    exact = {r[0]: r[1] for r in daily.daily_active_users(spark, data_dir).collect()}
+    approx = {r[0]: r[1] for r in daily.approx_daily_active_users(spark, data_dir).collect()}
+    assert max(exact.values()) > 1000
+    for day, n in exact.items():
+        assert abs(approx[day] - n) <= max(2, 0.05 * n), (day, n, approx[day])
