@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedscope.llm import chat, decontamination, language, mixing
+from feedscope.llm import (
+    chat, decontamination, jaccard_join, language, mixing, packing, token_counts, toxicity,
+)
 from feedscope.llm.common import fold, table
+from feedscope.llm.tokens import read_vocabulary
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -48,3 +51,35 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     return hits.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    labels = table(spark, sf_dir, "labels").where(fold("doc_id", 3) != 1).select("doc_id", "toxic")
+    model = toxicity.learn(toxicity.sample_words(docs.join(labels, "doc_id")).toPandas())
+    return (docs.withColumn("score", toxicity.toxicity(F.col("text"), model))
+            .select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score",
+                    (F.col("score") >= threshold).cast("int").alias("predicted")))
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicate class and number of similar documents of every document."""
+    return jaccard_join.near_duplicates(table(spark, sf_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents as token ids, packed into rows of 2,048."""
+    return packing.pack_documents(table(spark, sf_dir, "documents"))
+
+
+def recounted_documents(docs: DataFrame) -> DataFrame:
+    """Token counts of documents before and after their edits.
+
+    ``docs`` has columns doc_id, text and edits, an array of (at, removed, added).
+    """
+    ranks = read_vocabulary()
+    counted = docs.withColumn("tree", token_counts.token_tree(F.col("text"), ranks))
+    after = counted.withColumn("after", token_counts.edited(F.col("text"), F.col("tree"), F.col("edits"), ranks))
+    return after.select("doc_id", F.col("tree.n_tokens").alias("n_tokens"), F.col("after.n_tokens").alias("n_tokens_edited"),
+                        F.length("after.text").cast("long").alias("n_chars_edited"), F.col("after.n_encoded").alias("n_chars_encoded"))
