@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedscope.session import cut_lineage
+
 BROADCAST_BYTES = 32 << 20
 
 
@@ -28,6 +30,11 @@ def fold(key: str | Column, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string") if isinstance(key, str) else key.cast("string")) % folds
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The rows, computed once and kept in the shared checkpoint folder."""
+    return cut_lineage(df.sparkSession, df)
+
+
 def if_small(df: DataFrame, row_bytes: int) -> DataFrame:
     """``df``, stored once, with a broadcast hint only if its counted rows fit the bound.
 
@@ -35,8 +42,8 @@ def if_small(df: DataFrame, row_bytes: int) -> DataFrame:
     is an upper estimate of one row in memory. The stored copy is a reliable checkpoint, so the
     rows are computed once and outlive lost executors.
     """
-    stored = df.checkpoint()
-    return F.broadcast(stored) if stored.count() * row_bytes <= BROADCAST_BYTES else stored
+    kept = stored(df)
+    return F.broadcast(kept) if kept.count() * row_bytes <= BROADCAST_BYTES else kept
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedscope.llm.common import BROADCAST_BYTES
+from feedscope.llm.common import BROADCAST_BYTES, stored
 
 WINDOW_WORDS = 10
 SHINGLE = 3
@@ -55,7 +55,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     with one more reading of the corpus for each further block. Documents never travel: only
     their hits are shuffled.
     """
-    windows = item_windows(items, item_key, item_text).checkpoint()
+    windows = item_windows(items, item_key, item_text).transform(stored)
     blocks = -(-windows.count() * WINDOW_BYTES // BROADCAST_BYTES) or 1
     corpus = docs.select(F.col(key).alias("key"), words(F.col(text)).alias("tokens"))
     corpus = corpus.select("key", "tokens", F.posexplode_outer("tokens").alias("at", "token"))
@@ -77,13 +77,13 @@ def _anchored(corpus: DataFrame, windows: DataFrame) -> DataFrame:
     shingle = F.when(size == 1, _shingle(F.col("window"), F.col("offset"), 1)).when(
         size == 2, _shingle(F.col("window"), F.col("offset"), 2)).otherwise(_shingle(F.col("window"), F.col("offset"), SHINGLE))
     parts = (windows.withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("window") - size)))
-             .withColumn("size", size).withColumn("shingle", shingle).checkpoint())
+             .withColumn("size", size).withColumn("shingle", shingle).transform(stored))
     wanted = F.broadcast(parts.select("shingle", "size").distinct())
     seen = (_shingles(corpus, parts).join(wanted.select("shingle"), "shingle", "left_semi")
             .groupBy("shingle").agg(F.count("*").alias("seen")))
     rarest = F.row_number().over(Window.partitionBy("window").orderBy(F.coalesce("seen", F.lit(0)), "offset"))
     return (parts.join(seen, "shingle", "left").withColumn("rank", rarest).where("rank = 1")
-            .select("shingle", "size", "offset", "window", "items").checkpoint())
+            .select("shingle", "size", "offset", "window", "items").transform(stored))
 
 
 def _shingles(corpus: DataFrame, parts: DataFrame) -> DataFrame:

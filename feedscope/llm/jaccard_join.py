@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.llm.common import if_small
+from feedscope.llm.common import if_small, stored
 from feedscope.llm.hashing import hashed_texts, mix, shingles
 
 SIMILARITY = 0.8
@@ -140,14 +140,14 @@ def connected(edges: DataFrame) -> DataFrame:
     Every member takes the smallest group among its neighbours and then that group's own, until
     nothing changes; the steps grow with the logarithm of a group's width.
     """
-    both = edges.select("id", "other").union(edges.select("other", "id")).distinct().checkpoint()
-    groups = both.groupBy("id").agg(F.least(F.min("other"), F.col("id")).alias("group")).checkpoint()
+    both = edges.select("id", "other").union(edges.select("other", "id")).distinct().transform(stored)
+    groups = both.groupBy("id").agg(F.least(F.min("other"), F.col("id")).alias("group")).transform(stored)
     while True:
         around = (both.join(groups.withColumnRenamed("id", "other"), "other").groupBy("id").agg(F.min("group").alias("near")))
         moved = groups.join(around, "id").select("id", F.least("group", "near").alias("group"), F.col("group").alias("before"))
         jump = groups.select(F.col("id").alias("group"), F.col("group").alias("further"))
         moved = (moved.join(jump, "group", "left")
-                 .select("id", F.least("group", F.coalesce("further", "group")).alias("group"), "before").checkpoint())
+                 .select("id", F.least("group", F.coalesce("further", "group")).alias("group"), "before").transform(stored))
         groups = moved.select("id", "group")
         if moved.where("group < before").isEmpty():
             return groups
@@ -164,8 +164,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     are documents of their own with that key.
     """
     runs = runs_for(recall, similarity)
-    found = sketches(docs, key, text, runs).checkpoint()
-    classes = found.groupBy("first", "second").agg(F.min("key").alias("id"), F.count("*").alias("copies")).checkpoint()
+    found = sketches(docs, key, text, runs).transform(stored)
+    classes = found.groupBy("first", "second").agg(F.min("key").alias("id"), F.count("*").alias("copies")).transform(stored)
     named = found.select("key", "first", "second")
     whole = if_small(classes.where("copies > 1").select("first", "second", "id"), 64)
     singles = found.join(whole, ["first", "second"], "left")
@@ -184,7 +184,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
                     F.least("block", "with").alias("left"), F.greatest("block", "with").alias("right")))
     links = (rows.groupBy("run", "bucket", "left", "right")
              .applyInArrow(lambda unit, group: _links(unit, group, similarity), "id bigint, other bigint, links bigint")
-             .checkpoint())
+             .transform(stored))
     degree = links.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected(links.where("other is not null"))
     known = (classes.join(degree, "id", "left").join(groups, "id", "left")

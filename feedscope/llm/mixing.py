@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedscope.llm.common import if_small
+from feedscope.llm.common import if_small, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 BUCKETS = 1024
@@ -65,10 +65,10 @@ def mix(docs: DataFrame, size: str, weight: Column | None = None, share: float =
     draw = F.xxhash64(F.col(key).cast("string"), F.lit(seed))
     bucket = F.pmod(draw, F.lit(BUCKETS))
     sums = (docs.groupBy(F.col(source).alias("source"), bucket.alias("bucket"))
-            .agg(F.sum(size).alias("words")).checkpoint())
+            .agg(F.sum(size).alias("words")).transform(stored))
     sources = (sums.groupBy("source").agg(F.sum("words").alias("source_size"))
                .withColumn("rank", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())))
-               .checkpoint())
+               .transform(stored))
     plan = source_targets(sources, F.lit(1) if weight is None else weight, share, max_epochs)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     plan = (plan.withColumn("whole", whole.cast("long"))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.llm import (
-    chat, decontamination, jaccard_join, language, mixing, packing, token_counts, toxicity,
+    chat, decontamination, jaccard_join, language, mixing, packing, passages, token_counts, topk, toxicity,
 )
-from feedscope.llm.common import fold, table
+from feedscope.llm.common import fold, stored, table
 from feedscope.llm.tokens import read_vocabulary
 
 
@@ -28,7 +28,7 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     than twice.
     """
     docs = (table(spark, sf_dir, "documents").select("doc_id", "source", mixing.words_in(F.col("text")).alias("size"))
-            .checkpoint())
+            .transform(stored))
     weight = F.element_at(F.array(F.lit(3), F.lit(1), F.lit(2)), (F.col("rank") - 1) % 3 + 1)
     return mixing.mix(docs, "size", weight).select("doc_id", "size", "source_size", "target", "taken")
 
@@ -83,3 +83,14 @@ def recounted_documents(docs: DataFrame) -> DataFrame:
     after = counted.withColumn("after", token_counts.edited(F.col("text"), F.col("tree"), F.col("edits"), ranks))
     return after.select("doc_id", F.col("tree.n_tokens").alias("n_tokens"), F.col("after.n_tokens").alias("n_tokens_edited"),
                         F.length("after.text").cast("long").alias("n_chars_edited"), F.col("after.n_encoded").alias("n_chars_encoded"))
+
+
+def shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with earlier ones."""
+    return passages.repeated_passages(table(spark, sf_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one."""
+    vectors = table(spark, sf_dir, "embeddings")
+    return topk.top_k(vectors, vectors.where("vec_id % 100 = 0"))
