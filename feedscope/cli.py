@@ -20,6 +20,8 @@ MODULES = [
     "feedscope.streaming.loaders",
 ]
 
+SHOWN = 50
+
 
 def find_job(name: str):
     """The public job function called ``name``: first two parameters (spark, data_dir)."""
@@ -56,13 +58,14 @@ def main(argv: list[str] | None = None) -> None:
     from feedscope.session import build_session
 
     active = SparkSession.getActiveSession()
-    spark = active or (build_session(master=args.master) if args.master else build_session())
+    spark = active or build_session(master=args.master)
     params = dict(p.split("=", 1) for p in args.param)
     result = find_job(args.job)(spark, args.data_dir, **{k: _value(v) for k, v in params.items()})
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:
-        result.show(50, truncate=False)
+        result.show(SHOWN, truncate=False)
+        print(f"At most {SHOWN} rows are shown; --output writes all of them.")
 
 
 if __name__ == "__main__":

@@ -3,8 +3,8 @@
 Jobs that write tables (the slice table, the outbox, loaded logs, streaming state) put
 them under one shared folder. On a cluster this is the folder named by
 ``spark.checkpoint.dir``, which must be on shared storage. When it is unset and Spark runs
-in local mode (tests, a laptop), a fresh folder is created and recorded in the session so
-that every job of that session agrees on it.
+in local mode (tests, a laptop), a fresh folder is created once for the application, so that
+every job of that session agrees on it.
 """
 
 from __future__ import annotations
@@ -18,17 +18,20 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "feedscope",
+_scratch: dict[str, str] = {}
+
+
+def build_session(master: str | None = None, app_name: str = "feedscope",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create or reuse a session with the settings every job here assumes.
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions at run time,
     and its skew-join handling splits hot keys (one crawler account holds a tenth of the
-    feed). Days and buckets are computed from epoch arithmetic, so results do not depend
+    feed). Without ``master`` the one given to spark-submit or in Spark's settings holds. Days and buckets are computed from epoch arithmetic, so results do not depend
     on the session time zone; UTC is still set so that displayed timestamps are UTC.
     """
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
+        SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
@@ -38,6 +41,8 @@ def build_session(master: str = "local[*]", app_name: str = "feedscope",
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if master:
+        builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
@@ -60,10 +65,10 @@ def work_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder on shared storage "
             "(for example an object-store prefix) before running jobs that write tables")
-    folder = tempfile.mkdtemp(prefix="feedscope-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd-checkpoints"))
-    return folder
+    app = spark.sparkContext.applicationId
+    if app not in _scratch:
+        _scratch[app] = tempfile.mkdtemp(prefix="feedscope-")
+    return _scratch[app]
 
 
 def digest(*parts: object) -> str:
