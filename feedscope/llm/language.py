@@ -173,4 +173,4 @@ def language(text: Column, model: LanguageModel) -> Column:
         return pa.StructArray.from_arrays([labels.take(pa.array(best)), pa.array(score)], ["lang", "score"])
 
     nothing = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
-    return F.when(F.coalesce(text.rlike("\\p{L}"), F.lit(False)), predict(text)).otherwise(nothing)
+    return F.when(F.coalesce(text.rlike("\\p{L}"), F.lit(False)), predict.asNondeterministic()(text)).otherwise(nothing)

@@ -100,7 +100,7 @@ def token_tree(text: Column, vocabulary: bytes) -> Column:
                 trees.append((tree.tokens[1], np.array(tree.chars, np.int32), np.array(tree.tokens, np.int32)))
         return _struct([pa.array([t[0] for t in trees], pa.int64())], ["n_tokens"], trees)
 
-    return build(text)
+    return build.asNondeterministic()(text)
 
 
 def edited(text: Column, tree: Column, edits: Column, vocabulary: bytes) -> Column:
@@ -127,7 +127,7 @@ def edited(text: Column, tree: Column, edits: Column, vocabulary: bytes) -> Colu
                  pa.array([d[1] for d in done], pa.int64())]
         return _struct(first, ["text", "n_tokens", "n_encoded"], out)
 
-    return apply(text, tree, edits)
+    return apply.asNondeterministic()(text, tree, edits)
 
 
 def _struct(first: list[pa.Array], names: list[str], trees: list[tuple]) -> pa.Array:

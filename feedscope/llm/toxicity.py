@@ -229,7 +229,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
         return pa.array([own.score(t or "") for i in range(0, len(texts), 256) for t in texts.slice(i, 256).to_pylist()],
                         pa.float64())
 
-    return score(text)
+    return score.asNondeterministic()(text)
 
 
 _kept: list = [None, None]
