@@ -160,12 +160,20 @@ def sample_words(labelled: DataFrame, examples: int = 8000) -> DataFrame:
     """About ``examples`` labelled rows (toxic, words), chosen by the hash of their text.
 
     ``labelled`` has columns text and toxic (0 or 1); rows without either are no examples. Only
-    each text's distinct lower-case words are kept.
+    each text's distinct lower-case words are kept, with spaces between them.
     """
     rows = labelled.where("toxic in (0, 1) and text is not null")
     share = examples / max(rows.count(), 1)
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    return rows.where(draw < share).select("toxic", F.array_distinct(F.split(F.lower("text"), r"\s+")).alias("words"))
+    return rows.where(draw < share).select("toxic", F.array_join(F.array_distinct(F.split(F.lower("text"), r"\s+")), " ").alias("words"))
+
+
+def _forms(words: str) -> Counter:
+    """Words and word beginnings (form, whether it is a beginning), by the different words that have them."""
+    parts = {p for p in PARTS.findall(words) if len(p) >= 4}
+    forms = Counter((p[:n], True) for p in parts for n in STEM_LENGTHS if len(p) >= n)
+    forms.update((p, False) for p in parts)
+    return forms
 
 
 def learn(examples: pd.DataFrame) -> ToxicityModel:
@@ -179,16 +187,15 @@ def learn(examples: pd.DataFrame) -> ToxicityModel:
     sizes = [len(g) for g in groups]
     if not all(sizes):
         return ToxicityModel(base=math.log((sizes[1] + 0.5) / (sizes[0] + 0.5)) if sum(sizes) else -3.0)
+    seen = Counter(form for words in groups[1] for form in _forms(words))
+    candidates = {form for form, n in seen.items() if n >= 3}
+    del seen
     counts = (Counter(), Counter())
-    for label in (1, 0):
+    for label in (0, 1):
         for words in groups[label]:
-            parts = {p for w in words for p in PARTS.findall(w) if len(p) >= 4}
-            forms = Counter((p[:n], True) for p in parts for n in STEM_LENGTHS if len(p) >= n)
-            forms.update((p, False) for p in parts)
-            for form, n in forms.items():
-                if label or counts[1][form, 1] >= 3:
+            for form, n in _forms(words).items():
+                if form in candidates:
                     counts[label].update((form, k) for k in range(1, min(n, 3) + 1))
-    candidates = [f for (f, k), n in counts[1].items() if k == 1 and n >= 3]
     prior, needed = sizes[1] / sum(sizes), math.log((3 * len(candidates) or 1) / 0.01)
     odds = lambda t, c: math.log((t + 0.5) / (sizes[1] + 1)) - math.log((c + 0.5) / (sizes[0] + 1))
 
@@ -209,7 +216,7 @@ def learn(examples: pd.DataFrame) -> ToxicityModel:
     near, without = (Counter(), Counter()), [0, 0]
     for label in (0, 1):
         for words in groups[label]:
-            hits = list(model.found(set(words)).values())
+            hits = list(model.found(set(words.split())).values())
             near[label].update({t for h in hits for t, edits in h.items() if edits})
             without[label] += model.evidence(hits) == 0
     none = odds(without[1], without[0])
