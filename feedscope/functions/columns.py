@@ -20,20 +20,21 @@ def ctr(likes: Column | str = "likes", views: Column | str = "views") -> Column:
     return safe_ratio(likes, views)
 
 
-def round_half_even(col: Column | str, digits: int) -> Column:
-    """Round a double to ``digits`` decimals, halves to even, on the binary value.
-
-    ``rint(x * 10^d) / 10^d`` matches NumPy and pandas rounding; Spark's ``round`` rounds
-    halves up and ``bround`` rounds the decimal string, which differ at ties like 1.015.
-    """
-    scale = float(10 ** digits)
-    return F.rint(_c(col) * F.lit(scale)) / F.lit(scale)
-
-
 def ctr_percent(likes: Column | str = "likes", views: Column | str = "views",
                 digits: int = 2) -> Column:
     """CTR in percent rounded to ``digits`` decimals (halves to even), as the alerts use it."""
-    return round_half_even(F.lit(100.0) * ctr(likes, views), digits)
+    scaled = safe_ratio(_c(likes) * F.lit(10 ** (digits + 2)), views)
+    return F.rint(scaled) / F.lit(float(10 ** digits))
+
+
+def rounded_ctr(likes: Column | str = "likes", views: Column | str = "views",
+                digits: int = 4) -> Column:
+    """CTR rounded to ``digits`` decimals, halves to even.
+
+    The whole numbers are scaled before the one division, so exact halves stay exact.
+    """
+    scale = 10 ** digits
+    return F.rint(safe_ratio(_c(likes) * F.lit(scale), views)) / F.lit(float(scale))
 
 
 def gender_label(col: Column | str = "gender") -> Column:

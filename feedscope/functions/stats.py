@@ -51,71 +51,7 @@ def welch_columns(n_a: Column, mean_a: Column, var_a: Column,
     return {"t": t, "df": df, "p_value": student_t_two_sided_p(t, df)}
 
 
-def hash_uniform(seed: int, *keys: Column | str) -> Column:
-    """A uniform double in [0, 1) determined by the seed and the key columns."""
-    cols = [F.lit(seed)] + [F.col(k) if isinstance(k, str) else k for k in keys]
-    bits = F.shiftrightunsigned(F.xxhash64(*cols), 11)
-    return bits.cast("double") / F.lit(float(1 << 53))
-
-
 def hash_index(seed: int, modulus: Column, *keys: Column | str) -> Column:
     """A uniform integer in [0, modulus) determined by the seed and the key columns."""
     cols = [F.lit(seed)] + [F.col(k) if isinstance(k, str) else k for k in keys]
     return F.pmod(F.xxhash64(*cols), modulus.cast("long"))
-
-
-def poisson_cdf(mean: float, upto: int) -> list[float]:
-    """Cumulative probabilities P(X <= k), k = 0..upto, of a Poisson distribution."""
-    term = math.exp(-mean)
-    total = term
-    out = [total]
-    for k in range(1, upto + 1):
-        term *= mean / k
-        total += term
-        out.append(total)
-    return out
-
-
-# Poisson(1) drawn by inversion: the weight is the number of cumulative probabilities at or
-# below the uniform draw. Beyond k = 18 the remaining mass is below 1e-17, under double
-# resolution, so the comparison list is complete.
-_POISSON1_CDF = poisson_cdf(1.0, 18)
-
-
-def poisson1_weight(u: Column) -> Column:
-    """A Poisson(1) variate from a uniform [0, 1) column, by inverse-CDF lookup."""
-    weight = F.lit(0)
-    for threshold in _POISSON1_CDF:
-        weight = weight + (u >= F.lit(threshold)).cast("int")
-    return weight
-
-
-_GAMMA = "org.apache.commons.math3.special.Gamma"
-
-
-def poisson_weight(u: Column, mean: Column, max_steps: int = 40) -> Column:
-    """A Poisson(mean) variate from a uniform [0, 1) column, by exact inversion.
-
-    The result is the least n with P(X <= n) >= u, where P(X <= n) is the regularized
-    upper incomplete gamma Q(n + 1, mean). The search starts at the Cornish-Fisher normal
-    quantile guess, which is within a few steps of n for mean >= 100, and walks one step at
-    a time until the bracket holds. Meant for large means; small ones use
-    ``poisson1_weight`` per unit, which is far cheaper per draw.
-    """
-    z = F.lit(math.sqrt(2.0)) * _reflect_double(_ERF, "erfInv", F.lit(2.0) * u - F.lit(1.0))
-    guess = mean + F.sqrt(mean) * z + (z * z - F.lit(1.0)) / F.lit(6.0)
-    start = F.greatest(F.lit(0), F.floor(guess).cast("long"))
-
-    def cdf(n: Column) -> Column:
-        return _reflect_double(_GAMMA, "regularizedGammaQ", n + F.lit(1), mean)
-
-    def step(acc: Column, _: Column) -> Column:
-        n = acc["n"]
-        return (F.when(acc["done"], acc)
-                .when(cdf(n) < u, F.struct((n + 1).alias("n"), F.lit(False).alias("done")))
-                .when((n > 0) & (cdf(n - 1) >= u),
-                      F.struct((n - 1).alias("n"), F.lit(False).alias("done")))
-                .otherwise(F.struct(n.alias("n"), F.lit(True).alias("done"))))
-
-    init = F.struct(start.alias("n"), F.lit(False).alias("done"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(max_steps)), init, step)["n"]

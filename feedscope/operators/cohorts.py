@@ -21,7 +21,7 @@ def active_days(events: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Per user: ``days``, the sorted distinct UTC dates with activity in [first, last]."""
     day = utc_day("time")
     return (events.select("user_id", day.alias("_d"))
-            .where(F.col("_d").between(F.lit(first), F.lit(last)))
+            .where(F.col("_d").between(F.lit(first), F.lit(last))).distinct()
             .groupBy("user_id").agg(F.array_sort(F.collect_set("_d")).alias("days")))
 
 

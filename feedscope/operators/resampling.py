@@ -1,77 +1,72 @@
 """Resampling at scale: Poisson bootstrap and exact-size draws with replacement.
 
-Random draws are functions of (seed, key, replicate or round, unit) through ``xxhash64``,
-so a result never depends on partitioning, task retries or executor loss. Replicates are
-generated next to the data with ``explode(sequence(...))`` and consumed by partial
-aggregation inside the same task, so the units x replicates rows are never shuffled or
-stored; only one row per (key, replicate) per task leaves the map side.
+Random draws follow from ``xxhash64`` of the seed and of what is drawn (a bootstrap cell, or a
+key, round and draw), so a result never depends on partitioning, task retries or executor loss.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from feedscope.functions import hash_index, hash_uniform, poisson1_weight
-from feedscope.functions.stats import poisson_weight
+from feedscope.functions import hash_index
 from feedscope.session import cut_lineage
 
 NUMBERING_BUCKETS = 1024
 # Numbered units are about 80 bytes each: up to 200,000 (about 16 MB) are broadcast to the
 # draws; larger groups meet the draws in a shuffle join, which is uniform in the index.
 UNIT_BROADCAST_ROWS = 200_000
-# Cells of at least this many identical units draw one pooled Poisson(k) weight; measured
-# break-even of one exact Poisson(k) inversion against k per-unit Poisson(1) weights.
-POOL_FROM = 256
 
 
-def _spread(spark: SparkSession, df: DataFrame, per_core: int = 2) -> DataFrame:
-    """Round-robin a small table over the cluster before it fans out into many rows."""
-    return df.repartition(max(1, spark.sparkContext.defaultParallelism * per_core))
+def _spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Deal a small table over as many tasks as the session's shuffles before it fans out."""
+    return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def poisson_bootstrap(units: DataFrame, keys: list[str], num: str = "likes",
-                      den: str = "views", replicates: int = 2000, seed: int = 20240101,
-                      pool_from: int = POOL_FROM) -> DataFrame:
+                      den: str = "views", replicates: int = 2000,
+                      seed: int = 20240101) -> DataFrame:
     """Per (keys, replicate): sum(w*num) / sum(w*den) with w ~ Poisson(1) per unit.
 
     The same weight multiplies numerator and denominator. Null when the weighted
     denominator is 0.
 
     Units with equal (num, den) in a key are exchangeable, so the units are first reduced to
-    cells (keys, num, den) with their size k, by one partially aggregated shuffle. A cell of
-    fewer than ``pool_from`` units expands to k rows, one independent Poisson(1) weight each
-    (units are told apart by their index in the cell). A larger cell draws a single
-    Poisson(k) weight, exactly the distribution of the sum of its k unit weights, by exact
-    inversion. The bootstrap distribution is unchanged, and the work no longer grows with
-    the size of the large cells, which in heavy-tailed activity data (one view, no like)
-    hold most of the users.
+    cells (keys, num, den) with their size k. The weights of a cell's units sum to a
+    Poisson(k) variate; each cell draws it for all replicates at once, from a generator
+    seeded by the cell's identity, and the task adds the draws up. The work follows the
+    number of cells, not of units, and one row per key, replicate and task is shuffled.
     """
     spark = units.sparkSession
     cells = units.groupBy(*keys, num, den).agg(F.count("*").alias("_k"))
-    reps = F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate")
-
-    # cells below the pooling size: one row and one Poisson(1) weight per unit; the uniform
-    # is its own column so the inverse-CDF comparisons reuse one hash per row
-    small = (_spread(spark, cells.where(F.col("_k") < pool_from))
-             .select(*keys, num, den, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_k")))
-                     .alias("_j"))
-             .select(*keys, num, den, "_j", reps)
-             .withColumn("_u", hash_uniform(seed, *keys, "replicate", num, den, "_j"))
-             .withColumn("_w", poisson1_weight(F.col("_u"))))
-    # pooled cells: one exact Poisson(k) weight per replicate
-    big = (_spread(spark, cells.where(F.col("_k") >= pool_from))
-           .select(*keys, num, den, "_k", reps)
-           .withColumn("_u", hash_uniform(seed, *keys, "replicate", num, den))
-           .withColumn("_w", poisson_weight(F.col("_u"), F.col("_k").cast("double"))))
-    weighted = small.select(*keys, "replicate", num, den, "_w").unionByName(
-        big.select(*keys, "replicate", num, den, "_w"))
-    sums = weighted.groupBy(*keys, "replicate").agg(
-        F.sum(F.col("_w") * F.col(num)).alias("_num"),
-        F.sum(F.col("_w") * F.col(den)).alias("_den"))
-    return sums.select(*keys, F.col("replicate").cast("int").alias("replicate"),
-                       F.try_divide(F.col("_num").cast("double"),
-                                    F.col("_den").cast("double")).alias("ctr"))
+    cells = _spread(spark, cells).select(
+        *keys, F.col(num).cast("double").alias("_num"), F.col(den).cast("double").alias("_den"),
+        "_k", F.xxhash64(F.lit(seed), *keys, num, den).alias("_seed"))
+    names = [*keys, "replicate", "_num", "_den"]
+    schema = T.StructType([cells.schema[k] for k in keys] + [
+        T.StructField("replicate", T.IntegerType()), T.StructField("_num", T.DoubleType()),
+        T.StructField("_den", T.DoubleType())])
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[tuple, np.ndarray] = {}
+        for batch in batches:
+            for *key, n, d, k, cell in zip(*(c.to_pylist() for c in batch.columns)):
+                weights = np.random.default_rng(cell & (1 << 64) - 1).poisson(k, replicates)
+                total = sums.setdefault(tuple(key), np.zeros((2, replicates)))
+                total += np.outer((n, d), weights)
+        for key, total in sums.items():
+            columns = [pa.array([v] * replicates, batch.schema.types[i]) for i, v in enumerate(key)]
+            columns += [pa.array(np.arange(1, replicates + 1, dtype=np.int32)), *map(pa.array, total)]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    return (cells.mapInArrow(draw, schema).groupBy(*keys, "replicate")
+            .agg(F.sum("_num").alias("_num"), F.sum("_den").alias("_den"))
+            .select(*keys, "replicate", F.try_divide("_num", "_den").alias("ctr")))
 
 
 def number_units(units: DataFrame, keys: list[str], unit: str = "user_id",
@@ -111,7 +106,7 @@ def draws_with_replacement(units: DataFrame, keys: list[str], rounds: int, size:
     plan = plan.withColumn("_idx", hash_index(seed, F.col("_n"), *keys, "round", "draw"))
     # The draw plan is sized from its input before the explode, so adaptive execution could
     # mistake it for a small table; broadcast only the units, and only after a size check.
-    small = numbered.limit(UNIT_BROADCAST_ROWS + 1).count() <= UNIT_BROADCAST_ROWS
+    small = numbered.count() <= UNIT_BROADCAST_ROWS
     if small:
         drawn = plan.join(F.broadcast(numbered), [*keys, "_idx"])
     else:

@@ -101,7 +101,7 @@ def _verdicts_at_last_bucket(long: DataFrame) -> DataFrame:
 def _alert_text(verdicts: DataFrame) -> DataFrame:
     alerts = verdicts.where("is_anomaly")
     text = F.format_string(
-        "Metric %s.\nCurrent value: %.2f, change from the previous value: %s.",
+        "%s left its expected range: now %.2f (%s against the bucket before)",
         F.col("metric"), F.col("value"),
         F.coalesce(F.format_string("%.2f%%", F.col("change") * F.lit(100.0)), F.lit("from zero")))
     return alerts.select(F.lit("alert").alias("kind"), "metric", F.col("ts").alias("bucket_ts"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.functions import (
-    count_action, ctr, round_half_even, utc_bucket_start, utc_day, utc_week_start,
+    count_action, ctr, rounded_ctr, utc_bucket_start, utc_day, utc_week_start,
 )
 from feedscope.operators.kpis import (
     feed_bucket_kpis, feed_kpis, message_bucket_kpis, message_kpis, service_use,
@@ -86,13 +86,13 @@ def daily_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: likes over views rounded to 4 decimals, halves to even."""
     per_day = _feed_days(spark, data_dir).groupBy("day").agg(
         count_action("like").alias("likes"), count_action("view").alias("views"))
-    return per_day.select("day", round_half_even(ctr("likes", "views"), 4).alias("ctr"))
+    return per_day.select("day", rounded_ctr("likes", "views").alias("ctr"))
 
 
 DAILY_CTR_SQL = """
 SELECT CAST(timezone('UTC', time) AS DATE) AS day,
-       round_even(count(*) FILTER (WHERE action = 'like')
-         / NULLIF(count(*) FILTER (WHERE action = 'view'), 0)::DOUBLE * 10000, 0) / 10000 AS ctr
+       round_even(10000 * count(*) FILTER (WHERE action = 'like')
+         / NULLIF(count(*) FILTER (WHERE action = 'view'), 0)::DOUBLE, 0) / 10000 AS ctr
 FROM feed_actions WHERE time IS NOT NULL GROUP BY 1
 """
 

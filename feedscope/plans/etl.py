@@ -21,7 +21,7 @@ from feedscope.operators.activity import (
 from feedscope.session import job_dir
 from feedscope.sources import (
     ensure_table, overwrite_partitions, read_feed, read_messages, table_path, timed,
-    written_partitions,
+    path_exists,
 )
 from feedscope.sources.schemas import SLICE_TABLE
 
@@ -149,6 +149,9 @@ def _slices_sql(activity_sql: str) -> str:
 USER_DAY_ACTIVITY_SQL = _activity_sql(DEFAULT_DAY, DEFAULT_DAY)
 
 
+BACKFILL_NOTE = "noted_at timestamp, done_until date"
+
+
 def _slice_table(spark: SparkSession, data_dir: str, name: str, path: str | None) -> str:
     return path or f"{job_dir(spark, 'tables', table_path(data_dir, 'feed_actions'))}/{name}"
 
@@ -156,7 +159,15 @@ def _slice_table(spark: SparkSession, data_dir: str, name: str, path: str | None
 def _read_slices(spark: SparkSession, path: str, first: dt.date, last: dt.date) -> DataFrame:
     cols = [f.name for f in SLICE_TABLE.fields]
     return (spark.read.schema(SLICE_TABLE).parquet(path)
-            .where(F.col("event_date").between(F.lit(first), F.lit(last))).select(*cols))
+            .where(F.col("event_date").between(F.lit(first), F.lit(last)) & F.col("metrics").isNotNull())
+            .select(*cols))
+
+
+def _write_days(spark: SparkSession, rows: DataFrame, path: str, days: list[dt.date]) -> None:
+    """Replace the partitions of ``days``; each gets a row without metrics, so that a day whose
+    events are gone loses its old slices too. Readers skip that row."""
+    empty = spark.createDataFrame([(d, *[None] * (len(SLICE_TABLE) - 1)) for d in days], SLICE_TABLE)
+    overwrite_partitions(rows.select(*SLICE_TABLE.names).unionByName(empty), path, ["event_date"])
 
 
 def compute_daily_slices(spark: SparkSession, data_dir: str, first: dt.date, last: dt.date,
@@ -172,7 +183,7 @@ def daily_slice_metrics(spark: SparkSession, data_dir: str, day: str = DEFAULT_D
     d = parse_day(day)
     path = _slice_table(spark, data_dir, "slice_metrics", slice_table)
     ensure_table(spark, path, SLICE_TABLE, ["event_date"])
-    overwrite_partitions(compute_daily_slices(spark, data_dir, d, d), path, ["event_date"])
+    _write_days(spark, compute_daily_slices(spark, data_dir, d, d), path, [d])
     return _read_slices(spark, path, d, d)
 
 
@@ -191,7 +202,7 @@ def daily_slice_metrics_all_receivers(spark: SparkSession, data_dir: str,
     path = _slice_table(spark, data_dir, "slice_metrics_all_receivers", slice_table)
     ensure_table(spark, path, SLICE_TABLE, ["event_date"])
     rows = compute_daily_slices(spark, data_dir, d, d, keep_all_receivers=True)
-    overwrite_partitions(rows, path, ["event_date"])
+    _write_days(spark, rows, path, [d])
     return _read_slices(spark, path, d, d)
 
 
@@ -201,29 +212,25 @@ def daily_slice_metrics_backfill(spark: SparkSession, data_dir: str,
                                  days_per_write: int = 7) -> DataFrame:
     """Fill the slice table for every day of a range, resuming after a stop.
 
-    Days whose partition is already committed are skipped; the rest are computed in chunks
-    of ``days_per_write`` consecutive days, each chunk one Spark job and one atomic write.
+    Days are computed in chunks of ``days_per_write``, each one Spark job. A chunk is noted as
+    done after its write has been committed. A run that stopped is resumed after its last such
+    note; once a range is finished, the next run computes all of its days anew, late rows included.
     """
     first, last = parse_day(first_day), parse_day(last_day)
     path = _slice_table(spark, data_dir, "slice_metrics", slice_table)
     ensure_table(spark, path, SLICE_TABLE, ["event_date"])
-    done = set(written_partitions(spark, path, "event_date"))
-    todo = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    todo = [d for d in todo if d.isoformat() not in done]
-    for chunk in _consecutive_chunks(todo, days_per_write):
-        rows = compute_daily_slices(spark, data_dir, chunk[0], chunk[-1])
-        overwrite_partitions(rows, path, ["event_date"])
+    notes = f"{path}_backfill/{first}_{last}"
+    past = (spark.read.schema(BACKFILL_NOTE).parquet(notes).orderBy(F.desc("noted_at")).first()
+            if path_exists(spark, notes) else None)
+    start = past["done_until"] + dt.timedelta(days=1) if past and past["done_until"] < last else first
+    while start <= last:
+        end = min(start + dt.timedelta(days=days_per_write - 1), last)
+        days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+        _write_days(spark, compute_daily_slices(spark, data_dir, start, end), path, days)
+        note = [(dt.datetime.now(dt.timezone.utc), end)]
+        spark.createDataFrame(note, BACKFILL_NOTE).coalesce(1).write.mode("append").parquet(notes)
+        start = end + dt.timedelta(days=1)
     return _read_slices(spark, path, first, last)
 
 
 DAILY_SLICE_METRICS_BACKFILL_SQL = _slices_sql(_activity_sql("2026-02-23", "2026-04-05"))
-
-
-def _consecutive_chunks(days: list[dt.date], size: int) -> list[list[dt.date]]:
-    chunks: list[list[dt.date]] = []
-    for d in days:
-        if chunks and len(chunks[-1]) < size and (d - chunks[-1][-1]).days == 1:
-            chunks[-1].append(d)
-        else:
-            chunks.append([d])
-    return chunks

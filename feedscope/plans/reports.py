@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedscope.functions import ctr, round_half_even, utc_day
+from feedscope.functions import rounded_ctr, utc_day
 from feedscope.functions.time import between_instants, day_start, parse_instant
 from feedscope.operators.charts import series_range
 from feedscope.operators.kpis import app_kpis, feed_activity
@@ -41,13 +41,13 @@ def _days_of(df: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
 def _feed_series(spark: SparkSession, data_dir: str, first: dt.date, last: dt.date) -> DataFrame:
     per_day = feed_activity(_days_of(read_feed(spark, data_dir), first, last), ["day"])
     return per_day.select("day", "dau", "views", "likes",
-                          round_half_even(ctr("likes", "views"), 4).alias("ctr"))
+                          rounded_ctr("likes", "views").alias("ctr"))
 
 
 def _app_series(spark: SparkSession, data_dir: str, first: dt.date, last: dt.date) -> DataFrame:
     feed = _days_of(read_feed(spark, data_dir), first, last)
     msgs = _days_of(read_messages(spark, data_dir), first, last)
-    return app_kpis(feed, msgs, ["day"]).where(F.col("dau_feed") > 0)
+    return app_kpis(feed, msgs, ["day"])
 
 
 def feed_report_series(spark: SparkSession, data_dir: str,
@@ -61,8 +61,8 @@ FEED_REPORT_SERIES_SQL = """
 SELECT CAST(timezone('UTC', time) AS DATE) AS day, count(DISTINCT user_id) AS dau,
        count(*) FILTER (WHERE action = 'view') AS views,
        count(*) FILTER (WHERE action = 'like') AS likes,
-       round_even(count(*) FILTER (WHERE action = 'like')
-         / NULLIF(count(*) FILTER (WHERE action = 'view'), 0)::DOUBLE * 10000, 0) / 10000 AS ctr
+       round_even(10000 * count(*) FILTER (WHERE action = 'like')
+         / NULLIF(count(*) FILTER (WHERE action = 'view'), 0)::DOUBLE, 0) / 10000 AS ctr
 FROM feed_actions
 WHERE time >= TIMESTAMPTZ '2026-03-25 00:00:00+00' AND time < TIMESTAMPTZ '2026-04-01 00:00:00+00'
 GROUP BY 1
@@ -146,7 +146,7 @@ def _app_row(series: DataFrame, d: dt.date) -> DataFrame:
     out = row.select("report_date", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                                       for c in counts], F.col("ctr"))
     return out.select("report_date", *[F.col(c) if c != "ctr"
-                                       else round_half_even(F.col("ctr"), 4).alias("ctr")
+                                       else rounded_ctr("likes", "views").alias("ctr")
                                        for c in APP_COLUMNS])
 
 
@@ -155,11 +155,11 @@ def app_report_series(spark: SparkSession, data_dir: str,
     """Daily feed KPIs, messenger KPIs and users of both, for the seven days before as_of."""
     d = report_day(as_of)
     series = _app_series(spark, data_dir, d - dt.timedelta(days=WINDOW_DAYS - 1), d)
-    return series.select("day", "dau_feed", "ios", "android", "views", "likes", "ctr", "posts",
+    return series.where("dau_feed > 0").select("day", "dau_feed", "ios", "android", "views", "likes", "ctr", "posts",
                          "dau_msgs", "msgs_ios", "msgs_android", "messages", "users_both")
 
 
-APP_REPORT_SERIES_SQL = """
+_APP_DAYS_SQL = """
 WITH f AS (SELECT *, CAST(timezone('UTC', time) AS DATE) AS day FROM feed_actions
            WHERE time >= TIMESTAMPTZ '2026-03-25 00:00:00+00'
              AND time < TIMESTAMPTZ '2026-04-01 00:00:00+00'),
@@ -181,19 +181,20 @@ mk AS (SELECT day, count(DISTINCT user_id) AS dau_msgs,
 bk AS (SELECT day, count(*) AS users_both FROM
          (SELECT DISTINCT day, user_id FROM f) JOIN (SELECT DISTINCT day, user_id FROM m)
          USING (day, user_id) GROUP BY 1)
-SELECT fk.day, dau_feed, ios, android, views, likes, ctr, posts,
+SELECT day, dau_feed, ios, android, views, likes, ctr, posts,
        coalesce(dau_msgs, 0) AS dau_msgs, coalesce(msgs_ios, 0) AS msgs_ios,
        coalesce(msgs_android, 0) AS msgs_android, coalesce(messages, 0) AS messages,
        coalesce(users_both, 0) AS users_both
-FROM fk LEFT JOIN mk USING (day) LEFT JOIN bk USING (day)
+FROM fk {join} JOIN mk USING (day) LEFT JOIN bk USING (day)
 """
+APP_REPORT_SERIES_SQL = _APP_DAYS_SQL.replace("{join}", "LEFT")
 
 APP_REPORT_SQL = """
-WITH s AS (""" + APP_REPORT_SERIES_SQL + """)
+WITH s AS (""" + _APP_DAYS_SQL.replace("{join}", "FULL") + """)
 SELECT DATE '2026-03-31' AS report_date,
        coalesce(dau_feed, 0) AS dau_feed, coalesce(ios, 0) AS ios,
        coalesce(android, 0) AS android, coalesce(views, 0) AS views,
-       coalesce(likes, 0) AS likes, round_even(ctr * 10000, 0) / 10000 AS ctr,
+       coalesce(likes, 0) AS likes, round_even(10000 * likes / NULLIF(views, 0)::DOUBLE, 0) / 10000 AS ctr,
        coalesce(posts, 0) AS posts, coalesce(dau_msgs, 0) AS dau_msgs,
        coalesce(messages, 0) AS messages, coalesce(users_both, 0) AS users_both
 FROM (SELECT 1) one LEFT JOIN s ON s.day = DATE '2026-03-31'
@@ -205,7 +206,7 @@ CHART_SERIES = {"posts": "posts", "senders_ios": "msgs_ios",
 
 
 def _chart_points(series: DataFrame) -> DataFrame:
-    wide = series.select("day", *[F.col(src).cast("double").alias(name)
+    wide = series.where("dau_feed > 0").select("day", *[F.col(src).cast("double").alias(name)
                                   for name, src in CHART_SERIES.items()])
     return wide.unpivot("day", list(CHART_SERIES), "series", "value").select(
         "series", "day", "value")
@@ -235,7 +236,7 @@ def app_report(spark: SparkSession, data_dir: str, as_of: str = FEED_REPORT_AS_O
     series = cut_lineage(
         spark, _app_series(spark, data_dir, d - dt.timedelta(days=WINDOW_DAYS - 1), d))
     row = _app_row(series, d)
-    wide = series.select("day", *[F.col(src).alias(name) for name, src in CHART_SERIES.items()])
+    wide = series.where("dau_feed > 0").select("day", *[F.col(src).alias(name) for name, src in CHART_SERIES.items()])
     _write_series(spark, data_dir, "app_report", d, wide, list(CHART_SERIES), series_dir)
     merge_into_outbox(spark, _report_text("app_report", row, APP_COLUMNS),
                       read_notifications(spark, data_dir),

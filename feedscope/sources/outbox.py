@@ -4,7 +4,8 @@ The history of past deliveries is the ``notifications`` table (read-only input).
 by jobs go to an outbox table of their own, partitioned by bucket date and merge run. A message is
 identified by ``(kind, metric, bucket_ts)`` with null metric matching null metric; a merge
 adds a candidate only when neither the history nor the outbox holds that message, whatever
-its delivery status. Each added row gets a new notification id above every id in use.
+its delivery status. Its notification id is a
+hash of that key, so different messages never share one, whichever job queued them.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +23,7 @@ from feedscope.sources.schemas import OUTBOX
 from feedscope.sources.tables import path_exists
 
 MESSAGE_KEY = ["kind", "metric", "bucket_ts"]
+OWN_IDS = 1 << 62  # ids from here on are hashes of queued messages; delivered ones are small
 
 
 OUTBOX_TABLE = T.StructType(OUTBOX.fields + [T.StructField("bucket_date", T.DateType()),
@@ -47,7 +49,7 @@ def merge_into_outbox(spark: SparkSession, candidates: DataFrame, history: DataF
     DataFrame stays the same however often it is evaluated, and a second merge right after
     finds every message recorded and adds nothing. The duplicate check reads only the
     history and outbox rows of the candidates' bucket dates (a pushed-down range and
-    partition pruning); new ids continue above the largest id in use.
+    partition pruning).
     """
     cand = cut_lineage(spark, candidates.select(*MESSAGE_KEY, "text")
                        .withColumn("bucket_date", utc_day("bucket_ts")))
@@ -66,12 +68,9 @@ def merge_into_outbox(spark: SparkSession, candidates: DataFrame, history: DataF
                 & F.col("c.metric").eqNullSafe(F.col("k.metric"))
                 & (F.col("c.bucket_ts") == F.col("k.bucket_ts")))
         added = c.join(seen, cond, "left_anti")
-        top_id = max(history.agg(F.max("notification_id")).first()[0] or 0,
-                     read_outbox(spark, outbox_dir).agg(F.max("notification_id")).first()[0] or 0)
-        # one merge adds at most one row per metric or report and bucket: a small window
-        order = Window.orderBy("kind", "metric", "bucket_ts")
+        ident = F.xxhash64(F.col("kind"), F.coalesce("metric", F.lit("")), F.col("bucket_ts"))
         rows = (added
-                .withColumn("notification_id", F.lit(top_id) + F.row_number().over(order))
+                .withColumn("notification_id", ident.bitwiseAND(F.lit(OWN_IDS - 1)).bitwiseOR(F.lit(OWN_IDS)))
                 .withColumn("queued_at", F.lit(dt.datetime.now(dt.timezone.utc)))
                 .withColumn("run_id", F.lit(run_id))
                 .select(*[f.name for f in OUTBOX_TABLE.fields]))

@@ -55,6 +55,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     Beyond the bound the frame is returned unmarked and the join falls back to a shuffle
     join (which adaptive execution may still turn into a broadcast from measured sizes).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -252,42 +252,16 @@ def test_pooled_cells_keep_the_bootstrap_distribution(spark):
     rows = [(1, 1, i, 0, 1) for i in range(600)] + [(1, 1, 1000 + i, i % 4, 3 + i % 5)
                                                      for i in range(300)]
     units = spark.createDataFrame(rows, "exp_id long, exp_group int, user_id long, likes long, views long")
-    pooled = poisson_bootstrap(units, ["exp_id", "exp_group"], replicates=1500, pool_from=256)
-    single = poisson_bootstrap(units, ["exp_id", "exp_group"], replicates=1500, pool_from=10 ** 9)
-    a = np.array([r.ctr for r in pooled.collect()])
-    b = np.array([r.ctr for r in single.collect()])
+    drawn = poisson_bootstrap(units, ["exp_id", "exp_group"], replicates=1500).collect()
+    again = poisson_bootstrap(units.repartition(5), ["exp_id", "exp_group"], replicates=1500)
+    assert sorted(drawn) == sorted(again.collect())
+    got = np.array([r.ctr for r in drawn])
     likes = np.array([r[3] for r in rows], dtype=float)
     views = np.array([r[4] for r in rows], dtype=float)
     w = np.random.default_rng(3).poisson(1.0, size=(6000, len(rows)))
     ref = (w @ likes) / (w @ views)
-    for got in (a, b):
-        assert got.mean() == pytest.approx(ref.mean(), rel=0.02)
-        assert got.std() == pytest.approx(ref.std(), rel=0.1)
-
-
-def test_poisson_weight_inverts_the_cdf(spark):
-    from pyspark.sql import functions as F
-
-    from feedscope.functions.stats import poisson_weight
-
-    df = spark.createDataFrame([(300.0, 0.5), (300.0, 1e-12), (300.0, 1 - 1e-12), (1000.0, 0.9)],
-                               "lam double, u double")
-    got = [r[0] for r in df.select(poisson_weight(F.col("u"), F.col("lam"))).collect()]
-
-    def inverse(lam, u):
-        from decimal import Decimal, getcontext
-        getcontext().prec = 60
-        lam, u = Decimal(lam), Decimal(u)
-        n, pmf = 0, (-lam).exp()
-        total = pmf
-        while total < u:
-            n += 1
-            pmf = pmf * lam / n
-            total += pmf
-        return n
-
-    assert got == [inverse(300.0, 0.5), inverse(300.0, 1e-12), inverse(300.0, 1 - 1e-12),
-                   inverse(1000.0, 0.9)]
+    assert got.mean() == pytest.approx(ref.mean(), rel=0.02)
+    assert got.std() == pytest.approx(ref.std(), rel=0.1)
 
 
 TEST_CASES = [

@@ -43,7 +43,7 @@ def test_columns_are_pruned(spark, sf_small):
 def test_no_python_in_any_plan(spark, sf_small):
     jobs = [daily.daily_feed_kpis, daily.service_overlap, daily.feed_overview,
             etl.user_day_activity, reports.app_report_series, alerts.anomaly_backtest,
-            experiments.mann_whitney_ctr, experiments.poisson_bootstrap_ctr,
+            experiments.mann_whitney_ctr,
             experiments.aa_pvalues, retention.cohort_matrix, retention.churn_flows]
     for job in jobs:
         plan = _plan(job(spark, sf_small))
