@@ -38,8 +38,13 @@ def _strip_nullability(schema: T.StructType) -> list[tuple[str, str]]:
 
 
 def check_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
-    """Fail when the stored schema differs from the declared one in names or types."""
-    found = spark.read.parquet(path).schema
+    """Fail when the stored schema differs from the declared one in names or types.
+
+    The schemas of all files are merged (Spark reads their footers in tasks), so a column that is
+    new or has another type in any file is found. A column that only some files lack is read as
+    null there.
+    """
+    found = spark.read.option("mergeSchema", "true").parquet(path).schema
     if _strip_nullability(found) != _strip_nullability(declared):
         raise ValueError(
             f"schema mismatch at {path}: expected {declared.simpleString()}, "

@@ -2,12 +2,15 @@
 
 Distinct users per bucket cannot be merged from per-bucket counts, and streaming
 aggregation would drop rows behind a watermark. Instead each micro-batch is reduced to
-per-(bucket, source, user) partials, written under a folder named by the batch id (a retried
-batch overwrites its own folder, so nothing is counted twice). The buckets of the days the
-batch touched are then recomputed from all partials of those days and written back with
-dynamic partition overwrite, so a late row updates its bucket however late it arrives.
-The work per batch is bounded by the days it touches, and the partials are as small as the
-distinct (bucket, user) pairs, not the events.
+per-(bucket, source, user) partials, written to ``partials/day=D/batch_id=N`` (a retried
+batch overwrites its own folders, so nothing is counted twice). The buckets that the batch
+touched are then recomputed from the partials of their days, and replace their rows in the
+bucket table, however late their events came.
+
+A day with many batches gets its partials merged into ``merged/day=D/upto=N``, which stands
+for all batches up to N; later ones are added to it. So a batch reads a bounded number of
+folders, and only those of the days that it touches. Folders that a merge stands for are no
+longer read, and may be deleted by the store's own retention rules.
 """
 
 from __future__ import annotations
@@ -16,13 +19,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedscope.functions import ctr_percent, utc_bucket_start, utc_day
 from feedscope.functions.time import between_instants
+from feedscope.session import cut_lineage
 from feedscope.sources import overwrite_partitions, path_exists
+from feedscope.sources.tables import ensure_table, written_partitions
 from feedscope.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS
 
 BUCKET_MINUTES = 15
+MERGE_FROM = 32
+PARTIAL = "ts timestamp, src string, user_id bigint, rows bigint, likes bigint, views bigint"
 FEED_COLUMNS = ["ts", "dau_feed", "views", "likes", "ctr"]
 SERIES_COLUMNS = FEED_COLUMNS + ["dau_msgs", "messages"]
 
@@ -55,20 +63,20 @@ def event_stream(spark: SparkSession, feed_source: str, message_source: str | No
 
 
 def bucket_metrics_from_partials(partials: DataFrame, with_messages: bool) -> DataFrame:
-    """Bucket rows (with at least one feed event) from (day, ts, src, user_id) partials."""
-    per_user = partials.groupBy("day", "ts", "src", "user_id").agg(
+    """Bucket rows (with at least one feed event) from (ts, src, user_id) partials."""
+    per_user = partials.groupBy("ts", "src", "user_id").agg(
         F.sum("rows").alias("rows"), F.sum("likes").alias("likes"),
         F.sum("views").alias("views"))
-    feed = (per_user.where(F.col("src") == "feed").groupBy("day", "ts").agg(
+    feed = (per_user.where(F.col("src") == "feed").groupBy("ts").agg(
         F.count("*").alias("dau_feed"), F.sum("views").alias("views"),
         F.sum("likes").alias("likes"))
         .withColumn("ctr", ctr_percent("likes", "views")))
     if not with_messages:
-        return feed.select("day", *FEED_COLUMNS)
-    msgs = per_user.where(F.col("src") == "msg").groupBy("day", "ts").agg(
+        return feed.select(*FEED_COLUMNS)
+    msgs = per_user.where(F.col("src") == "msg").groupBy("ts").agg(
         F.count("*").alias("dau_msgs"), F.sum("rows").alias("messages"))
-    out = feed.join(msgs, ["day", "ts"], "left").fillna(0, ["dau_msgs", "messages"])
-    return out.select("day", *SERIES_COLUMNS)
+    out = feed.join(msgs, "ts", "left").fillna(0, ["dau_msgs", "messages"])
+    return out.select(*SERIES_COLUMNS)
 
 
 class BucketTable:
@@ -81,8 +89,26 @@ class BucketTable:
         self.on_update = on_update
 
     @property
-    def partials_dir(self) -> str:
-        return f"{self.state_dir}/partials"
+    def columns(self) -> list[str]:
+        return SERIES_COLUMNS if self.with_messages else FEED_COLUMNS
+
+    @property
+    def schema(self) -> T.StructType:
+        types = {"ts": T.TimestampType(), "ctr": T.DoubleType()}
+        return T.StructType([T.StructField(c, types.get(c, T.LongType())) for c in self.columns]
+                            + [T.StructField("day", T.DateType())])
+
+    def _folders(self, spark: SparkSession, day: object) -> tuple[list[str], int]:
+        """Folders that hold each partial of a day once, and how many of them are batches."""
+        merged, batches = f"{self.state_dir}/merged/day={day}", f"{self.state_dir}/partials/day={day}"
+        done = [int(n) for n in written_partitions(spark, merged, "upto")
+                if path_exists(spark, f"{merged}/upto={n}/_SUCCESS")]
+        last = max(done, default=-1)
+        later = [n for n in written_partitions(spark, batches, "batch_id") if int(n) > last]
+        return ([f"{merged}/upto={last}"] if done else []) + [f"{batches}/batch_id={n}" for n in later], len(later)
+
+    def _partials(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        return spark.read.schema(PARTIAL).parquet(*folders)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -91,26 +117,51 @@ class BucketTable:
             F.count("*").alias("rows"), F.sum("likes").alias("likes"),
             F.sum("views").alias("views")).cache()
         try:
-            (partial.write.mode("overwrite").partitionBy("day")
-             .parquet(f"{self.partials_dir}/batch_id={batch_id}"))
-            touched = [r[0] for r in partial.select("day").distinct().collect()]
+            overwrite_partitions(partial.withColumn("batch_id", F.lit(batch_id)),
+                                 f"{self.state_dir}/partials", ["day", "batch_id"])
+            touched = partial.select("day", "ts").distinct().collect()  # at most 96 a day
         finally:
             partial.unpersist()
-        if not touched:
-            return
-        days = spark.read.parquet(self.partials_dir).where(F.col("day").isin(touched))
-        metrics = bucket_metrics_from_partials(days.drop("batch_id"), self.with_messages)
-        overwrite_partitions(metrics, self.table_dir, ["day"])
-        if self.on_update is not None:
+        if touched:
+            self._update(spark, touched, batch_id)
+        if touched and self.on_update is not None:
             self.on_update(spark, batch_id)
 
+    def _update(self, spark: SparkSession, touched: list, batch_id: int) -> None:
+        days = sorted({r["day"] for r in touched})
+        folders = []
+        for day in days:
+            parts, batches = self._folders(spark, day)
+            if batches > MERGE_FROM:
+                merged = f"{self.state_dir}/merged/day={day}/upto={batch_id}"
+                (self._partials(spark, parts).groupBy("ts", "src", "user_id")
+                 .agg(*[F.sum(c).alias(c) for c in ("rows", "likes", "views")])
+                 .write.mode("overwrite").parquet(merged))
+                parts = [merged]
+            folders += parts
+        buckets = F.broadcast(spark.createDataFrame([(r["ts"],) for r in touched], "ts timestamp"))
+        mine = self._partials(spark, folders).join(buckets, "ts", "left_semi")
+        ensure_table(spark, self.table_dir, self.schema, ["day"])
+        others = (spark.read.schema(self.schema).parquet(self.table_dir).where(F.col("day").isin(days))
+                  .join(buckets, "ts", "left_anti"))
+        rows = bucket_metrics_from_partials(mine, self.with_messages).withColumn("day", utc_day("ts"))
+        overwrite_partitions(cut_lineage(spark, rows.unionByName(others)).coalesce(1), self.table_dir, ["day"])
+
     def read(self, spark: SparkSession) -> DataFrame:
-        cols = SERIES_COLUMNS if self.with_messages else FEED_COLUMNS
-        if not path_exists(spark, self.table_dir):
-            schema = ("ts timestamp, dau_feed bigint, views bigint, likes bigint, ctr double"
-                      + (", dau_msgs bigint, messages bigint" if self.with_messages else ""))
-            return spark.createDataFrame([], schema)
-        return spark.read.parquet(self.table_dir).select(*cols)
+        ensure_table(spark, self.table_dir, self.schema, ["day"])
+        return spark.read.schema(self.schema).parquet(self.table_dir).select(*self.columns)
+
+    def reached(self, spark: SparkSession) -> dt.datetime | None:
+        """Start of the newest bucket that every log has come to; None while one has no events."""
+        days = written_partitions(spark, f"{self.state_dir}/partials", "day")
+        for some in (days[-1:], days):  # the newest day alone nearly always tells
+            if not some:
+                return None
+            folders = [f for day in some for f in self._folders(spark, day)[0]]
+            newest = self._partials(spark, folders).groupBy("src").agg(F.max("ts").alias("ts")).collect()
+            if len(newest) == 1 + self.with_messages:
+                return min(r["ts"] for r in newest)
+        return None
 
 
 def run_bucket_stream(spark: SparkSession, events: DataFrame, handler: BucketTable,

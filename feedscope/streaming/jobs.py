@@ -8,6 +8,8 @@ source, so a restart resumes from saved progress without double counting.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from feedscope.session import job_dir
 from feedscope.sources import path_exists, read_notifications, stream_path, table_path
 from feedscope.sources.outbox import merge_into_outbox
 from feedscope.sources.schemas import NOTIFICATIONS
-from feedscope.streaming.buckets import BucketTable, event_stream, run_bucket_stream
+from feedscope.streaming.buckets import BUCKET_MINUTES, BucketTable, event_stream, run_bucket_stream
 
 FIRST_DAY = "2026-02-23"
 END_DAY = "2026-04-06"
@@ -71,21 +73,25 @@ def _alerts(series: DataFrame) -> DataFrame:
 class AlertNotifier:
     """After each batch, judge the updated series and queue alerts not yet recorded.
 
-    Only closed buckets are notified: the newest bucket of the series may still receive
-    rows. The outbox keeps every alert once, so a restarted batch queues nothing twice.
+    A bucket is judged once its end has passed ``as_of`` (by default the time of the batch) and
+    both logs have come to it: while one log lags, its metrics are not zero but unknown. The
+    outbox keeps every alert once, so a restarted batch queues nothing twice.
     """
 
-    def __init__(self, handler: BucketTable, history: DataFrame, outbox_dir: str):
+    def __init__(self, handler: BucketTable, history: DataFrame, outbox_dir: str,
+                 as_of: dt.datetime | None = None):
         self.handler = handler
         self.history = history
         self.outbox_dir = outbox_dir
+        self.as_of = as_of
 
     def __call__(self, spark: SparkSession, batch_id: int) -> None:
-        series = self.handler.read(spark)
-        newest = series.agg(F.max("ts")).first()[0]
-        if newest is None:
+        reached = self.handler.reached(spark)
+        if reached is None:
             return
-        closed = _alerts(series).where(F.col("ts") < F.lit(newest))
+        ended = (self.as_of or dt.datetime.now(dt.timezone.utc)) - dt.timedelta(minutes=BUCKET_MINUTES)
+        closed = _alerts(self.handler.read(spark)).where(
+            (F.col("ts") <= F.lit(reached)) & (F.col("ts") <= F.lit(ended)))
         text = F.format_string("Metric %s.\nValue in the bucket: %.2f, band [%.2f, %.2f].",
                                F.col("metric"), F.col("value"), F.col("low"), F.col("up"))
         candidates = closed.select(F.lit("alert").alias("kind"), "metric",
@@ -95,7 +101,8 @@ class AlertNotifier:
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str, first_day: str = FIRST_DAY,
                           end_day: str = END_DAY, base_dir: str | None = None,
-                          outbox_dir: str | None = None) -> DataFrame:
+                          outbox_dir: str | None = None,
+                          as_of: dt.datetime | None = None) -> DataFrame:
     """Judge every closed bucket of six metrics as the streams update them; notify once each.
 
     Returns the alerts of the rule over the final bucket series.
@@ -106,7 +113,7 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str, first_day: str = F
         history = read_notifications(spark, data_dir)
     else:
         history = spark.createDataFrame([], NOTIFICATIONS)
-    handler.on_update = AlertNotifier(handler, history, outbox_dir or f"{base}/outbox")
+    handler.on_update = AlertNotifier(handler, history, outbox_dir or f"{base}/outbox", as_of)
     _run(spark, data_dir, handler, base, first_day, end_day, True)
     return _alerts(handler.read(spark)).select(*ALERT_COLUMNS)
 

@@ -39,3 +39,19 @@ def test_schema_mismatch_fails(spark, tmp_path):
     df.write.parquet(f"{folder}/feed_actions.parquet")
     with pytest.raises(ValueError):
         loaders.load_feed_actions(spark, folder, str(tmp_path / "t"), str(tmp_path / "q"))
+
+
+def test_reload_follows_a_source_that_shrank(spark, tmp_path):
+    # Made-up events: a day and a row without a time that are gone when the source is loaded again.
+    import datetime as dt
+
+    from feedscope.sources.schemas import FEED_ACTIONS
+
+    at = lambda day: dt.datetime(2026, 3, day, 9, tzinfo=dt.timezone.utc)
+    for times in ([at(1), at(2), None], [at(2)]):
+        rows = [(1, 1, "view", t, 1, 30, "iOS", 0) for t in times]
+        spark.createDataFrame(rows, FEED_ACTIONS).write.mode("overwrite").parquet(str(tmp_path / "feed_actions.parquet"))
+        table = loaders.load_feed_actions(spark, str(tmp_path), str(tmp_path / "t"), str(tmp_path / "q"))
+        assert sorted(r.event_date.day for r in table.collect()) == [t.day for t in times if t]
+        assert loaders.read_quarantine(spark, str(tmp_path / "q")).count() == times.count(None)
+    assert len(list((tmp_path / "t" / "event_date=2026-03-02").glob("*.parquet"))) == 1

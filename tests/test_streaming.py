@@ -111,3 +111,45 @@ def test_retried_batch_counts_once(spark, tmp_path):
     handler(batch, 1)
     doubled = handler.read(spark).first()
     assert (doubled.views, doubled.likes, doubled.messages) == (4, 2, 2)
+
+
+def test_many_batches_are_merged_and_count_once(spark, tmp_path, monkeypatch):
+    from feedscope.sources.schemas import FEED_ACTIONS
+    from feedscope.streaming import buckets
+
+    # Made-up events: one user looks at a post in every batch, in two buckets by turns.
+    monkeypatch.setattr(buckets, "MERGE_FROM", 2)
+    t0 = dt.datetime(2026, 3, 2, 9, 1, tzinfo=dt.timezone.utc)
+    table = buckets.BucketTable(str(tmp_path / "state"), str(tmp_path / "table"), with_messages=False)
+    for n in range(6):
+        at = t0 + dt.timedelta(minutes=15 * (n % 2))
+        batch = buckets._feed_events(spark.createDataFrame([(n // 4, 1, "view", at, 1, 20, "iOS", 0)], FEED_ACTIONS))
+        table(batch, n)
+        table(batch, n)
+    assert os.path.exists(tmp_path / "state" / "merged")
+    assert [(r.dau_feed, r.views) for r in table.read(spark).orderBy("ts").collect()] == [(2, 3), (2, 3)]
+    folders, _ = table._folders(spark, "2026-03-02")
+    assert len(folders) <= 3
+
+
+def test_alerts_wait_for_both_logs(spark, tmp_path):
+    from feedscope.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS
+
+    # Made-up logs: the feed comes first, the messages of the same hours later; both end in a spike.
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    at = lambda n: t0 + dt.timedelta(minutes=15 * n)
+    users = lambda n: 40 if n == 19 else 4 + n % 2
+    feed = [(u, 1, "view", at(n), 1, 20, "iOS", 0) for n in range(20) for u in range(users(n))]
+    msgs = [(u, 2, at(n), 1, 20, "iOS") for n in range(20) for u in range(users(n))]
+    put = lambda rows, schema, name: (spark.createDataFrame(rows, schema).coalesce(1).write.mode("append")
+                                      .parquet(str(tmp_path / "src" / f"{name}.parquet")))
+    run = lambda: {(r.metric, r.ts) for r in jobs.stream_anomaly_alerts(
+        spark, str(tmp_path / "src"), base_dir=str(tmp_path / "job")).collect()}
+    queued = lambda: [(r.metric, r.bucket_ts) for r in spark.read.parquet(str(tmp_path / "job" / "outbox")).collect()]
+    put(feed, FEED_ACTIONS, "feed_actions")
+    put(msgs[:4], MESSAGE_ACTIONS, "message_actions")
+    run()
+    put(msgs[4:], MESSAGE_ACTIONS, "message_actions")
+    alerts_now = run()
+    assert {m for m, _ in alerts_now} == {"dau_feed", "views", "dau_msgs", "messages"}
+    assert sorted(queued()) == sorted(alerts_now)
