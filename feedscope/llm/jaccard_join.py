@@ -26,6 +26,7 @@ from feedscope.llm.common import if_small, stored
 from feedscope.llm.hashing import hashed_texts, mix, shingles
 
 SIMILARITY = 0.8
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 LARGE = 512
 LEVELS = 2
 SKETCH = "key bigint, first bigint, second bigint, paths array<bigint>, shingles binary"
@@ -168,9 +169,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     classes = found.groupBy("first", "second").agg(F.min("key").alias("id"), F.count("*").alias("copies")).transform(stored)
     named = found.select("key", "first", "second")
     whole = if_small(classes.where("copies > 1").select("first", "second", "id"), 64)
-    singles = found.join(whole, ["first", "second"], "left")
-    sets = (singles.where("id is null or id = key")
-            .select(F.col("key").alias("id"), "first", "second", "paths", "shingles"))
+    columns = [F.col("key").alias("id"), "first", "second", "paths", "shingles"]
+    alone = found.join(whole, ["first", "second"], "left_anti").select(*columns)
+    copied = found.join(whole, ["first", "second"]).where("id = key").select(*columns)
+    sets = alone.unionByName(copied.dropDuplicates(["id", "first", "second"]))
     counts = classes.where("copies > 1").select(F.col("id"), "copies")
     small = sets.select("id", "paths").dropDuplicates(["id"]).join(if_small(counts, 32), "id", "left").fillna(1, ["copies"])
     members = buckets(small, runs)
@@ -191,6 +193,6 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
              .select("first", "second", F.coalesce("group", "id").alias("class_id"),
                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     with_words = named.join(known, ["first", "second"]).select("key", "class_id", "n_links")
-    rest = docs.select(F.col(key).alias("key")).join(named.select("key").distinct(), "key", "left_anti")
+    rest = docs.where(~F.coalesce(F.col(text).rlike(WORD), F.lit(False))).select(F.col(key).alias("key"))
     return with_words.unionByName(rest.select("key", F.col("key").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
                                   ).withColumnRenamed("key", key)

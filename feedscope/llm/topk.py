@@ -10,10 +10,12 @@ scored exactly.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,9 +40,10 @@ def _packed(rows: DataFrame, most: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list] = {}
+        numbers = itertools.count(TaskContext.get().partitionId() << 32)
         def out(dims: int) -> pa.RecordBatch:
             ids, vectors = (np.concatenate(x) for x in zip(*held.pop(dims)))
-            return pa.RecordBatch.from_arrays([pa.array([dims], pa.int32()), pa.array([ids.min()], pa.int64()),
+            return pa.RecordBatch.from_arrays([pa.array([dims], pa.int32()), pa.array([next(numbers)], pa.int64()),
                                                pa.array([ids.tobytes()]), pa.array([vectors.tobytes()])],
                                               names=["dims", "part", "ids", "vectors"])
         for batch in batches:
@@ -134,7 +137,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec_i
     Components x count as floor(scale * x). Returns query_id, rank (from 1), vec_id and score; a
     row is never its own neighbour, equal scores go to the smaller vec_id, and a query has fewer
     rows if there are fewer candidates. Vectors of other lengths than the query's are no
-    candidates, null vectors and those with null or non-finite parts take no part.
+    candidates, null vectors and those with null or non-finite parts take no part. Rows of
+    ``vectors`` that repeat a key are candidates of their own; of queries that repeat a key one counts.
 
     Both sides travel as packed blocks. Each pair of blocks is one piece of work that returns k
     rows a query, so no task holds more than two blocks, and no side is broadcast.
@@ -148,17 +152,19 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec_i
         last, block = None, None
         for batch in batches:
             for i in range(len(batch)):
-                dims, part, query_ids, query_vectors, ids, rows = (c[i].as_py() for c in batch.columns)
-                if (dims, part, len(ids)) != last:
-                    last = dims, part, len(ids)
+                part, dims, asking, query_ids, query_vectors, ids, rows = (c[i].as_py() for c in batch.columns)
+                if part != last:
+                    last = part
                     block = SlicedBlock(np.frombuffer(ids, np.int64), np.frombuffer(rows, np.int64).reshape(-1, dims))
                 own = np.frombuffer(query_ids, np.int64)
                 found = [block.top(int(q), v, k) for q, v in zip(own, np.frombuffer(query_vectors, np.int64).reshape(-1, dims))]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.repeat(own, [len(f[0]) for f in found])),
-                    *(pa.array(np.concatenate([f[j] for f in found])) for j in (0, 1))], names=["query_id", "vec_id", "score"])
+                    pa.array(np.repeat(asking * QUERIES + np.arange(len(own)), [len(f[0]) for f in found])),
+                    *(pa.array(np.concatenate([f[j] for f in found])) for j in (0, 1))], names=["query_id", "asked", "vec_id", "score"])
 
     best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return (work.select("dims", "part", "query_ids", "query_vectors", "ids", "vectors")
-            .mapInArrow(run, "query_id bigint, vec_id bigint, score bigint")
+    return (work.select("part", "dims", "asking", "query_ids", "query_vectors", "ids", "vectors")
+            .mapInArrow(run, "query_id bigint, asked bigint, vec_id bigint, score bigint")
+            .withColumn("first", F.min("asked").over(Window.partitionBy("query_id"))).where("asked = first")
             .withColumn("rank", best).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))

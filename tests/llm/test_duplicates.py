@@ -48,6 +48,15 @@ def test_near_duplicates_equal_brute_force(spark, corpus, monkeypatch, large):
     assert {r["doc_id"]: (r["class_id"], r["n_links"]) for r in got} == brute_links(corpus)
 
 
+def test_repeated_rows_count_as_copies_once(spark):
+    rng = random.Random(3)
+    text = prose(rng, 100)
+    rows = [(1, text), (1, text), (2, changed(rng, text, 1)), (3, None), (3, prose(rng, 20)), (None, prose(rng, 30))]
+    got = jaccard_join.near_duplicates(frame(spark, rows), recall=0.999999).collect()
+    assert sorted(((r["doc_id"] or 0, r["class_id"], r["n_links"]) for r in got), key=str) == [
+        (0, None, 0), (1, 1, 2), (1, 1, 2), (2, 1, 2), (3, 3, 0), (3, 3, 0)]
+
+
 def test_near_duplicates_of_nothing(spark):
     assert jaccard_join.near_duplicates(frame(spark, [])).count() == 0
 

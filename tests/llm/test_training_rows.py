@@ -138,4 +138,8 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
         scores = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q and len(v) == len(whole[q]))
         expected |= {(q, k + 1, i, -s) for k, (s, i) in enumerate(scores[:10])}
     assert got == expected
+    assert {tuple(r) for r in topk.top_k(df, df.union(df).where("vec_id % 50 = 0 or vec_id = 411")).collect()} == expected
     assert topk.top_k(df.limit(0), df).count() == 0
+    twice = spark.createDataFrame([(i, [1.0]) for i in (5, 6, 5, 6)], "vec_id long, embedding array<float>").repartition(4)
+    rows = topk.top_k(twice, twice).orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["rank"], r["vec_id"]) for r in rows] == [(5, 1, 6), (5, 2, 6), (6, 1, 5), (6, 2, 5)]
