@@ -16,8 +16,9 @@ import inspect
 MODULES = [
     "feedscope.plans.daily", "feedscope.plans.etl", "feedscope.plans.reports",
     "feedscope.plans.alerts", "feedscope.plans.notifications", "feedscope.plans.experiments",
-    "feedscope.plans.retention", "feedscope.plans.loaders", "feedscope.streaming.jobs",
-    "feedscope.streaming.loaders",
+    "feedscope.plans.retention", "feedscope.plans.loaders", "feedscope.plans.engagement",
+    "feedscope.plans.alert_rules", "feedscope.plans.experiment_planning",
+    "feedscope.plans.predictions", "feedscope.streaming.jobs", "feedscope.streaming.loaders",
 ]
 
 SHOWN = 50

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.functions import count_action, gender_label, label_or_unknown, utc_day
+from feedscope.session import cut_lineage
 from feedscope.sources.schemas import SLICE_MEASURES
 
 USER_KEY = ["event_date", "user_id", "gender", "age", "os"]
@@ -34,8 +35,7 @@ def user_feed_counts(feed: DataFrame) -> DataFrame:
 def sender_receiver_pairs(msgs: DataFrame) -> DataFrame:
     """Messages per (sender key, receiver): the one aggregate both message counts derive from.
 
-    Sent and received counts read the log once through this table; Spark reuses its shuffle
-    for both branches. A bulk sender's rows spread over the receivers' hashes.
+    A bulk sender's rows spread over the receivers' hashes.
     """
     return keyed(msgs).groupBy(*USER_KEY, "reciever_id").agg(F.count("*").alias("_n"))
 
@@ -62,10 +62,13 @@ def user_day_activity(feed: DataFrame, msgs: DataFrame,
 
     Received counts go to every sender key of the receiver. By default a user who received
     but sent nothing that day loses them. With ``keep_all_receivers`` they go to each of the
-    user's feed keys that day, or to one key labelled unknown when there is none.
+    user's feed keys that day, or to one key labelled unknown when there is none; both logs'
+    aggregates are then stored, as several branches need them.
     """
     feed_keys = user_feed_counts(feed)
     pairs = sender_receiver_pairs(msgs)
+    if keep_all_receivers:
+        feed_keys, pairs = (cut_lineage(df.sparkSession, df) for df in (feed_keys, pairs))
     sent = user_sent_counts(msgs, pairs)
     received = user_received_counts(msgs, pairs).withColumnRenamed("receiver_id", "user_id")
     on_senders = sent.join(received, ["event_date", "user_id"], "left").fillna(0, RECEIVED)

@@ -8,16 +8,20 @@ linearized comparison and the A/A simulation, where a is the control.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedscope.functions import count_action, utc_day
-from feedscope.operators.experiments import experiment_arms, experiment_events, experiment_units
+from feedscope.functions import count_action, ctr, utc_day
+from feedscope.operators.experiments import (
+    REGISTRY_BROADCAST_ROWS, experiment_arms, experiment_events, experiment_units,
+)
 from feedscope.operators.histogram import shared_histogram
 from feedscope.operators.resampling import draws_with_replacement, poisson_bootstrap
 from feedscope.operators.significance import mann_whitney_test, welch_test
 from feedscope.session import cut_lineage, job_dir
-from feedscope.sources import overwrite_partitions, read_experiments, read_feed, table_path
+from feedscope.sources import (
+    bounded_broadcast, overwrite_partitions, read_experiments, read_feed, table_path,
+)
 
 AB_EXPERIMENT = 4102
 BOOTSTRAP_REPLICATES = 2000
@@ -110,20 +114,21 @@ def experiment_sequential_welch(spark: SparkSession, data_dir: str) -> DataFrame
     For cutoff day d, each unit's likes and views are summed from the start of the period
     through d; the test is treatment (a) against control (b) over non-null unit CTRs, as in
     the final test. Shows how the result evolves as data arrives (and how often an early
-    look would have called it). Each user-day row is repeated only for the cutoffs at or
-    after its day, so the work is bounded by the period length times the user-days.
+    look would have called it). Sums run over a unit's active days; each holds until the next
+    one, so a unit gives one row per cutoff.
     """
     registry = read_experiments(spark, data_dir)
     events = experiment_events(read_feed(spark, data_dir), registry)
-    ends = registry.select("exp_id", "end_date")
-    per_day = (events.withColumn("day", utc_day("time"))
-               .groupBy("exp_id", "exp_group", "role", "user_id", "day")
-               .agg(count_action("like").alias("likes"), count_action("view").alias("views"))
-               .join(F.broadcast(ends), "exp_id"))
-    upto = per_day.withColumn("cutoff", F.explode(F.sequence(F.col("day"), F.col("end_date"))))
-    units = upto.groupBy("exp_id", "exp_group", "role", "user_id", "cutoff").agg(
-        F.sum("likes").alias("likes"), F.sum("views").alias("views")
-    ).withColumn("ctr", F.try_divide(F.col("likes").cast("double"), F.col("views").cast("double")))
+    ends = bounded_broadcast(registry.select("exp_id", "end_date"), REGISTRY_BROADCAST_ROWS)
+    unit = ["exp_id", "exp_group", "role", "user_id"]
+    per_day = (events.groupBy(*unit, utc_day("time").alias("day"))
+               .agg(count_action("like").alias("likes"), count_action("view").alias("views")))
+    order = Window.partitionBy(*unit).orderBy("day")
+    sums = per_day.select(
+        "exp_id", "role", "day", F.date_sub(F.lead("day").over(order), 1).alias("until"),
+        ctr(F.sum("likes").over(order), F.sum("views").over(order)).alias("ctr"))
+    units = sums.join(ends, "exp_id").select(
+        "exp_id", "role", "ctr", F.explode(F.sequence("day", F.coalesce("until", "end_date"))).alias("cutoff"))
     res = welch_test(units, ["exp_id", "cutoff"], "role", "ctr", "treatment", "control")
     return res.select("exp_id", F.col("cutoff").alias("day"), "n_a", "n_b", "mean_a", "mean_b",
                       "t", "df", "p_value")
@@ -234,7 +239,7 @@ def _linearized(units: DataFrame) -> DataFrame:
 
 def linearize_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """likes - views * (control group's pooled CTR) for every unit of every experiment."""
-    return _linearized(units_of(spark, data_dir)).select(
+    return _linearized(cut_lineage(spark, units_of(spark, data_dir))).select(
         "exp_id", "exp_group", "user_id", "linearized_likes")
 
 
@@ -258,7 +263,7 @@ def _linearized_long(units: DataFrame) -> DataFrame:
 
 def linearized_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch tests on raw CTR and on linearized likes, control (a) against treatment (b)."""
-    units = units_of(spark, data_dir, F.col("kind") == "ab")
+    units = cut_lineage(spark, units_of(spark, data_dir, F.col("kind") == "ab"))
     ab = read_experiments(spark, data_dir).where(F.col("kind") == "ab").select("exp_id")
     res = welch_test(_linearized_long(units), ["exp_id", "metric"], "role", "value",
                      "control", "treatment")

@@ -48,6 +48,20 @@ NOTIFICATIONS = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
+ALERT_RULES = T.StructType([
+    T.StructField("rule_id", T.LongType()),
+    T.StructField("metric", T.StringType()),
+    T.StructField("valid_from", T.TimestampType()),
+    T.StructField("sigma", T.DoubleType()),
+    T.StructField("min_change", T.DoubleType()),
+    T.StructField("note", T.StringType()),
+])
+
+ALERT_RULE_USES = T.StructType([
+    T.StructField("notification_id", T.LongType()),
+    T.StructField("rule_id", T.LongType()),
+])
+
 LOADED_FEED = T.StructType(FEED_ACTIONS.fields + [T.StructField("event_date", T.DateType())])
 
 LOADED_MESSAGES = T.StructType([
@@ -82,4 +96,6 @@ SCHEMAS = {
     "message_actions": MESSAGE_ACTIONS,
     "experiments": EXPERIMENTS,
     "notifications": NOTIFICATIONS,
+    "alert_rules": ALERT_RULES,
+    "alert_rule_uses": ALERT_RULE_USES,
 }

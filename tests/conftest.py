@@ -10,7 +10,8 @@ import pytest
 
 from feedscope.session import build_session
 
-TABLES = ["feed_actions", "message_actions", "experiments", "notifications"]
+TABLES = ["feed_actions", "message_actions", "experiments", "notifications", "alert_rules",
+          "alert_rule_uses"]
 
 
 def data_root() -> str:
