@@ -78,6 +78,20 @@ def test_repeated_passages(spark, corpus):
     assert passages.repeated_passages(frame(spark, [])).count() == 0
 
 
+def test_passages_with_one_changed_word(spark):
+    rng = random.Random(5)
+    rows, n = [], 400
+    for i in range(n):
+        passage = prose(rng, 50 + i % 41).split(" ")
+        rows.append((i, f"{prose(rng, 40)} {' '.join(passage)} {prose(rng, 40)}"))
+        passage[len(passage) // 2] = "changed"
+        rows.append((n + i, f"{prose(rng, 30)} {' '.join(passage)} {prose(rng, 50)}"))
+    got = {r["doc_id"]: r for r in passages.repeated_passages(frame(spark, rows)).collect()}
+    assert len(got) >= 0.8 * n
+    for i, r in got.items():
+        assert (r["copy_doc_id"], r["start"], r["copy_start"], r["n_words"]) == (i - n, 30, 40, 50 + (i - n) % 41)
+
+
 def test_benchmark_hits(spark, corpus):
     texts = [t for _, t in corpus]
     items = [(1, " ".join(texts[0].split(" ")[3:20]).upper()), (2, "two"), (3, None), (4, "--"), (10, texts[3]), (10, texts[3]),
