@@ -87,7 +87,7 @@ def test_passages_with_one_changed_word(spark):
         passage[len(passage) // 2] = "changed"
         rows.append((n + i, f"{prose(rng, 30)} {' '.join(passage)} {prose(rng, 50)}"))
     got = {r["doc_id"]: r for r in passages.repeated_passages(frame(spark, rows)).collect()}
-    assert len(got) >= 0.8 * n
+    assert len(got) >= 0.97 * n
     for i, r in got.items():
         assert (r["copy_doc_id"], r["start"], r["copy_start"], r["n_words"]) == (i - n, 30, 40, 50 + (i - n) % 41)
 
