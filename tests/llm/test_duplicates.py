@@ -92,6 +92,20 @@ def test_passages_with_one_changed_word(spark):
         assert (r["copy_doc_id"], r["start"], r["copy_start"], r["n_words"]) == (i - n, 30, 40, 50 + (i - n) % 41)
 
 
+def test_passages_with_frequent_lines(spark):
+    rng = random.Random(6)
+    lines = [prose(rng, 12) for _ in range(3)]
+    filler = lambda: f"{prose(rng, 30)} {rng.choice(lines)} {prose(rng, 30)}"
+    rows, n = [], 200
+    for i in range(n):
+        passage = f"{prose(rng, 20)} {lines[i % 3]} {prose(rng, 20)}"
+        rows += [(i, f"{filler()} {passage} {filler()}"), (2 * n + i, f"{filler()} {passage} {filler()}")]
+    rows += [(n + i, filler()) for i in range(n)] + [(3 * n + i, filler()) for i in range(n)]
+    got = {(r["doc_id"], r["copy_doc_id"]) for r in passages.repeated_passages(frame(spark, rows)).collect()}
+    assert got <= {(2 * n + i, i) for i in range(n)}
+    assert len(got) >= 0.99 * n
+
+
 def test_benchmark_hits(spark, corpus):
     texts = [t for _, t in corpus]
     items = [(1, " ".join(texts[0].split(" ")[3:20]).upper()), (2, "two"), (3, None), (4, "--"), (10, texts[3]), (10, texts[3]),
