@@ -44,9 +44,24 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    classes = jaccard_join.near_duplicates(docs.select("doc_id", "text"))
-    return _without(docs, classes.where("class_id < doc_id"))
+    """Keeps the document with the smallest id of each group of near duplicates.
+
+    Ids need not be unique: rows are told apart by id and text, and of rows equal in both one stays.
+    """
+    row = fresh(docs, "row")
+    rows = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    classes = jaccard_join.near_duplicates(rows.select(row, "text"), key=row).where("n_links > 0")
+    classes = if_small(classes.groupBy(row, "class_id").agg(F.count("*").alias("times")), ID_BYTES)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    first = (rows.select("doc_id", row).join(classes, row).groupBy("class_id").agg(F.min(order).alias("first"))
+             .select(F.col(f"first.{row}").alias(row)))
+    first = if_small(first, ID_BYTES)
+    others = if_small(classes.select(row).join(first, row, "left_anti"), ID_BYTES)
+    again = if_small(classes.where("times > 1").select(row).join(first, row), ID_BYTES)
+    kept = rows.join(others, row, "left_anti")
+    if not again.isEmpty():
+        kept = kept.join(again, row, "left_anti").unionByName(rows.join(again, row, "left_semi").dropDuplicates([row]))
+    return kept.select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ such a shared shingle; buckets that are still large are split again by another.
 compared exactly. Similar pairs that one run parts meet in another, and the number of runs
 follows from the recall asked for.
 
-Documents with equal sets are one class from the start and travel once. A bucket returns no pairs
+Documents with equal sets are one class from the start and travel once, known by a hash of the set:
+keys can repeat with other texts. A bucket returns no pairs
 but, for each set, its number of links, and as many links as connect what is connected. A pair
 counts only in the first run whose bucket it shares. So the output stays in proportion to the
 documents even in groups of many thousand near copies.
@@ -166,13 +167,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     """
     runs = runs_for(recall, similarity)
     found = sketches(docs, key, text, runs).transform(stored)
-    classes = found.groupBy("first", "second").agg(F.min("key").alias("id"), F.count("*").alias("copies")).transform(stored)
+    classes = (found.groupBy("first", "second").agg(F.min("key").alias("least"), F.count("*").alias("copies"))
+               .withColumn("id", F.col("first")).transform(stored))
     named = found.select("key", "first", "second")
-    whole = if_small(classes.where("copies > 1").select("first", "second", "id"), 64)
-    columns = [F.col("key").alias("id"), "first", "second", "paths", "shingles"]
+    whole = if_small(classes.where("copies > 1").select("first", "second", "least"), 64)
+    columns = [F.col("first").alias("id"), "second", "paths", "shingles"]
     alone = found.join(whole, ["first", "second"], "left_anti").select(*columns)
-    copied = found.join(whole, ["first", "second"]).where("id = key").select(*columns)
-    sets = alone.unionByName(copied.dropDuplicates(["id", "first", "second"]))
+    copied = found.join(whole, ["first", "second"]).where("least <=> key").select(*columns)
+    sets = alone.unionByName(copied.dropDuplicates(["id", "second"]))
     counts = classes.where("copies > 1").select(F.col("id"), "copies")
     small = sets.select("id", "paths").dropDuplicates(["id"]).join(if_small(counts, 32), "id", "left").fillna(1, ["copies"])
     members = buckets(small, runs)
@@ -189,8 +191,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
              .transform(stored))
     degree = links.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected(links.where("other is not null"))
+    smallest = classes.join(groups, "id").groupBy("group").agg(F.min("least").alias("class_id"))
+    groups = groups.join(if_small(smallest, 32), "group").select("id", "class_id")
     known = (classes.join(degree, "id", "left").join(groups, "id", "left")
-             .select("first", "second", F.coalesce("group", "id").alias("class_id"),
+             .select("first", "second", F.coalesce("class_id", "least").alias("class_id"),
                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     with_words = named.join(known, ["first", "second"]).select("key", "class_id", "n_links")
     rest = docs.where(~F.coalesce(F.col(text).rlike(WORD), F.lit(False))).select(F.col(key).alias("key"))

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from feedscope.llm import decontamination, jaccard_join, passages
 from tests.llm.samples import changed, prose, words_of
 
@@ -57,6 +58,25 @@ def test_repeated_rows_count_as_copies_once(spark):
         (0, None, 0), (1, 1, 2), (1, 1, 2), (2, 1, 2), (3, 3, 0), (3, 3, 0)]
 
 
+def test_keys_with_several_texts(spark):
+    rng = random.Random(4)
+    one, two = prose(rng, 100), prose(rng, 100)
+    rows = [(5, one), (5, two), (7, changed(rng, one, 1)), (8, changed(rng, two, 1)), (4, changed(rng, two, 1))]
+    got = jaccard_join.near_duplicates(frame(spark, rows), similarity=0.7, recall=0.999999).collect()
+    assert sorted(tuple(r) for r in got) == [(4, 4, 2), (5, 4, 2), (5, 5, 1), (7, 5, 1), (8, 4, 2)]
+
+
+def test_one_document_stays_of_each_group(spark):
+    rng = random.Random(9)
+    one, two, three = (prose(rng, 100) for _ in range(3))
+    rows = [(1, one), (1, one), (2, changed(rng, one, 1)), (2, two), (3, three), (4, three), (4, three), (5, None), (5, None),
+            (None, two)]
+    got = corpus_pipeline.one_of_each_group(spark, frame(spark, rows), "")
+    assert got.columns == ["doc_id", "text", "class_id", "n_words"]
+    assert sorted(((r["doc_id"], r["text"]) for r in got.collect()), key=str) == [
+        (1, one), (2, two), (3, three), (5, None), (5, None)]
+
+
 def test_near_duplicates_of_nothing(spark):
     assert jaccard_join.near_duplicates(frame(spark, [])).count() == 0
 
