@@ -25,6 +25,8 @@ STEM_LENGTHS = range(4, 9)
 FUZZY_LENGTH = 5
 CONTEXT = 5
 QUOTES = "\"'“”„«»‘’`"
+CLOSING = {'"': '"', "'": "'", "“": "”", "„": "“”", "«": "»", "»": "«", "‘": "’", "’": "’", "`": "`'"}
+MARK = re.compile(f"[{QUOTES}]")
 REPORTS = frozenset("said says saying called quote quoted quotes word words term insult wrote reported".split())
 QUOTED = 0.3
 REMEMBERED = 300_000
@@ -144,16 +146,40 @@ class ToxicityModel:
         words = text.lower().split()
         hits, best = self.found(set(words)), 0.0
         if hits and (best := self.evidence(list(hits.values()))):
-            outright = {w for i, w in enumerate(words) if w in hits and not quoted(words, i)}
+            inside = quoted(words)
+            outright = {w for i, w in enumerate(words) if w in hits and i not in inside}
             best = max(QUOTED * best, self.evidence([hits[w] for w in outright]))
         return 1 / (1 + math.exp(-self.base - best))
 
 
-def quoted(words: list[str], at: int) -> bool:
-    """Whether a word stands in quotation marks near words that report speech."""
-    word = words[at]
-    return word[0] in QUOTES and word.rstrip(".,;:!?")[-1:] in QUOTES and any(
-        w.strip(QUOTES + ".,;:!?()") in REPORTS for w in words[max(0, at - CONTEXT):at + CONTEXT + 1])
+def quotations(words: list[str]) -> list[tuple[int, int]]:
+    """First and last word of each passage between an opening quotation mark and one that closes it.
+
+    Apostrophes inside words are no marks, and a mark that is never closed quotes nothing.
+    """
+    found, opened = [], {}
+    for i, word in enumerate(words):
+        for mark in MARK.finditer(word):
+            sign, a, b = mark[0], mark.start(), mark.end()
+            before, after = word[a - 1:a].isalnum(), word[b:b + 1].isalnum()
+            if before and after and sign in "'’`":
+                continue
+            opener = next((o for o in opened if sign in CLOSING[o]), None)
+            if opener and (before or not after or sign != opener):
+                found.append((opened.pop(opener), i))
+            elif sign in CLOSING and (not before or sign in "“„«‘"):
+                opened[sign] = i
+    return found
+
+
+def quoted(words: list[str]) -> set[int]:
+    """Places of all words in quotations that begin or end near words that report speech."""
+    inside: set[int] = set()
+    for first, last in quotations(words):
+        around = words[max(0, first - CONTEXT):first] + words[last + 1:last + CONTEXT + 1]
+        if any(w.strip(QUOTES + ".,;:!?()") in REPORTS for w in around):
+            inside.update(range(first, last + 1))
+    return inside
 
 
 def sample_words(labelled: DataFrame, examples: int = 8000) -> DataFrame:

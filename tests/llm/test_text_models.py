@@ -69,6 +69,18 @@ def test_toxicity_with_misspelling_and_quotation(spark):
     assert all(s < 0.3 for s in (*got[:3], got[7], got[8])), got
 
 
+def test_terms_in_quoted_sentences():
+    """Made-up sentences with the invented insults 'grumblet' and 'zorq'."""
+    model = toxicity.ToxicityModel({"grumblet": False, "zorq": True}, {t: [6.0] * 3 for t in ("grumblet", "zorq")},
+                                   {"grumblet": 5.0, "zorq": 0.0})
+    for text in ('she said "you are a zorqish grumblet today" and left', "“You zorq, don't be a grumblet!” he wrote.",
+                 'they called him: "a real grumblet, and a zorq".', "she said « quel grumblet » again", "he said 'a grumblet it is'"):
+        assert model.score(text) < 0.3, text
+    for text in ('she said "hello" to you grumblet', 'he said "you are a grumblet', 'a "great big grumblet" you are',
+                 'she said "a grumblet" and you are a grumblet', "he said don't be a grumblet, don't"):
+        assert model.score(text) > 0.7, text
+
+
 def test_automaton_equals_edit_distance():
     def distance(a, b):
         row = list(range(len(b) + 1))
