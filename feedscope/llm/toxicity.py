@@ -196,12 +196,17 @@ def sample_words(labelled: DataFrame, examples: int = 8000) -> DataFrame:
 
 def _forms(words: str) -> Counter:
     """Words and word beginnings (form, whether it is a beginning), by the different words that have them."""
-    parts = {p for p in PARTS.findall(words) if len(p) >= 4}
+    parts = set(PARTS.findall(words))
     forms = Counter((p[:n], True) for p in parts for n in STEM_LENGTHS if len(p) >= n)
     forms.update((p, False) for p in parts)
     return forms
 
 
+def _covers(term: str, stem: bool, other: str) -> bool:
+    """Whether ``other`` repeats a term: begins with it, unless that is a short word and no beginning."""
+    return other.startswith(term) and (stem or len(term) >= STEM_LENGTHS[0] or other == term)
+
+
 def learn(examples: pd.DataFrame) -> ToxicityModel:
     """Lexicon and weights from columns toxic and words.
 
@@ -234,7 +239,7 @@ def learn(examples: pd.DataFrame) -> ToxicityModel:
     gains = {f: max(gain(f, k) for k in (1, 2, 3)) for f in candidates}
     stems: dict[str, bool] = {}
     for term, stem in sorted((f for f in candidates if gains[f] > needed), key=lambda f: (-round(gains[f], 6), -len(f[0]), f)):
-        if not any(term.startswith(other) or other.startswith(term) for other in stems):
+        if not any(_covers(other, stems[other], term) or _covers(term, stem, other) for other in stems):
             stems[term] = stem
     exact = {t: [odds(*(counts[label][(t, s), k] for label in (1, 0))) for k in (1, 2, 3)] for t, s in stems.items()}
     exact = {t: [max(v[:k]) for k in (1, 2, 3)] for t, v in exact.items()}

@@ -81,6 +81,17 @@ def test_terms_in_quoted_sentences():
         assert model.score(text) > 0.7, text
 
 
+def test_short_words_become_terms():
+    """Made-up labelled texts whose only signs are the invented insults 'zug' and '坏蛋'."""
+    rng = random.Random(7)
+    rows = [(int(i < 80), f"{prose(rng, 40)} {('zug', '坏蛋')[i % 2] if i < 80 else 'zugab'} {prose(rng, 5)}") for i in range(400)]
+    model = toxicity.learn(pd.DataFrame(rows, columns=["toxic", "words"]))
+    assert set(model.stems) == {"zug", "坏蛋"}
+    clean = prose(rng, 50)
+    assert min(model.score(f"{clean} {w}") for w in ("Zug!", "坏蛋")) > 0.7
+    assert max(model.score(f"{clean} {w}") for w in ("zugab", "zig", "")) < 0.3
+
+
 def test_automaton_equals_edit_distance():
     def distance(a, b):
         row = list(range(len(b) + 1))
