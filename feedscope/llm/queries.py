@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedscope.llm import (
     chat, decontamination, jaccard_join, language, mixing, packing, passages, token_counts, topk, toxicity,
+    turn_repair,
 )
 from feedscope.llm.common import fold, stored, table
 from feedscope.llm.tokens import read_vocabulary
@@ -94,3 +95,8 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth one."""
     vectors = table(spark, sf_dir, "embeddings")
     return topk.top_k(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and digest of the repaired text of every conversation."""
+    return turn_repair.summarize(turn_repair.repair(turns))
