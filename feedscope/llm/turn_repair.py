@@ -27,6 +27,14 @@ LEGAL_PAIRS = {"su", "ua", "au"}
 
 NOTHING, SYSTEM, USER, ASSISTANT = "", "system", "user", "assistant"
 ENDS = {NOTHING: "", ASSISTANT: "", SYSTEM: INSERT * 2, USER: INSERT}
+# What it costs at most to go on from the first role as one could from the second: insertions, and
+# the deletion of a system turn, which only an empty beginning can keep.
+DETOUR = {
+    NOTHING: {SYSTEM: 0, USER: 2, ASSISTANT: 0},
+    SYSTEM: {NOTHING: 7, USER: 2, ASSISTANT: 4},
+    USER: {NOTHING: 5, SYSTEM: 2, ASSISTANT: 2},
+    ASSISTANT: {NOTHING: 3, SYSTEM: 0, USER: 2},
+}
 SPACE = "[\\x20\\x09-\\x0D]"
 ROWS = 4096
 
@@ -79,7 +87,8 @@ class _Repair:
     Each survivor is (cost, place, step). Places order the survivors' whole edit strings: none is a
     prefix of another, since all hold one edit for each turn, so two longer strings compare as
     their beginnings do, and within one beginning as the edits added. Ties in cost thus go to the
-    least string without reading the strings again.
+    least string without reading the strings again. A path that another could always beat is
+    given up, else a conversation deleted from its start would stay open to the end.
     """
 
     def __init__(self):
@@ -95,6 +104,8 @@ class _Repair:
                 way = (cost + more, place, edits, step)
                 if after not in best or way[:3] < best[after][:3]:
                     best[after] = way
+        best = {role: way for role, way in best.items()
+                if not any(o[0] + DETOUR[other][role] < way[0] for other, o in best.items() if other != role)}
         old = [step for _, _, step in self.survivors.values()]
         ranked = sorted(best.items(), key=lambda item: item[1][1:3])
         self.survivors = {role: (cost, place, _Step(step, edits, turn))

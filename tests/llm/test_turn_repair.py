@@ -72,7 +72,7 @@ def test_long_conversations_stream(spark):
     for i in range(20_000):
         role = "ua"[i % 2]
         held += 1 - len(list(search.add((i,), role, None)))
-        assert held < 10
+        assert held < 4
     rows = [(1, i, "user", f"Line {i}.", 0) for i in range(30_000)] + [(2, 0, "user", "long " * 300_000 + "?", 0)]
     edits = turn_repair.repair(spark.createDataFrame(rows, FORM))
     summary = {r["conv_id"]: r for r in turn_repair.summarize(edits).collect()}
