@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.llm import (
-    chat, decontamination, jaccard_join, language, mixing, packing, passages, token_counts, topk, toxicity,
-    turn_repair,
+    chat, decontamination, jaccard_join, language, mixing, packing, passages, spelling, token_counts, topk,
+    toxicity, turn_repair,
 )
 from feedscope.llm.common import fold, stored, table
 from feedscope.llm.tokens import read_vocabulary
@@ -100,3 +100,8 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repaired_conversations(turns: DataFrame) -> DataFrame:
     """Faults, cheapest repair and digest of the repaired text of every conversation."""
     return turn_repair.summarize(turn_repair.repair(turns))
+
+
+def spelling_groups(docs: DataFrame) -> DataFrame:
+    """Spelling variants among the words of all documents."""
+    return spelling.spelling_variants(spelling.count_words(docs))
