@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.llm import (
-    chat, decontamination, jaccard_join, language, mixing, packing, passages, spelling, token_counts, topk,
-    toxicity, turn_repair,
+    chat, decontamination, jaccard_join, language, mixing, packing, passages, personal_data, spelling,
+    token_counts, topk, toxicity, turn_repair,
 )
 from feedscope.llm.common import fold, stored, table
 from feedscope.llm.tokens import read_vocabulary
@@ -105,3 +105,14 @@ def repaired_conversations(turns: DataFrame) -> DataFrame:
 def spelling_groups(docs: DataFrame) -> DataFrame:
     """Spelling variants among the words of all documents."""
     return spelling.spelling_variants(spelling.count_words(docs))
+
+
+def document_identifiers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal identifiers of every document: numbers of exact ones, their digest, and all spans as kind:start:end."""
+    found = personal_data.personal_data(table(spark, sf_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    exact = F.filter("spans", lambda s: s["exact"])
+    number = lambda kind: F.size(F.filter(exact, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(number, personal_data.KINDS),
+        F.sha2(listed(exact), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
