@@ -126,6 +126,14 @@ def test_passages_with_frequent_lines(spark):
     assert len(got) >= 0.99 * n
 
 
+def test_passages_of_repeated_keys(spark):
+    rng = random.Random(7)
+    one, two, three = (prose(rng, 80) for _ in range(3))
+    rows = [(1, one), (1, two), (1, two), (2, two + " more"), (3, one), (3, three), (4, f"{prose(rng, 9)} {three}"), (4, one), (None, one)]
+    got = {tuple(r) for r in passages.repeated_passages(frame(spark, rows)).collect()}
+    assert got == {(2, 0, 80, 1, 0), (3, 0, 80, 1, 0), (4, 9, 80, 3, 0), (4, 0, 80, 1, 0)}
+
+
 def test_benchmark_hits(spark, corpus):
     texts = [t for _, t in corpus]
     items = [(1, " ".join(texts[0].split(" ")[3:20]).upper()), (2, "two"), (3, None), (4, "--"), (10, texts[3]), (10, texts[3]),
