@@ -19,4 +19,4 @@ Layout:
 * ``feedscope.streaming`` - Structured Streaming loaders and bucket/alert jobs
 """
 
-__version__ = "0.1.0"
+__version__ = "0.3.0"
