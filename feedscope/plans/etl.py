@@ -18,12 +18,12 @@ from feedscope.operators.activity import (
     slice_sums, user_day_activity as merge_user_day, user_feed_counts, user_received_counts,
     user_sent_counts,
 )
-from feedscope.session import job_dir
+from feedscope.session import cut_lineage, job_dir
 from feedscope.sources import (
-    ensure_table, overwrite_partitions, read_feed, read_messages, table_path, timed,
-    path_exists,
+    ensure_table, path_exists, read_feed, read_messages, table_path, timed,
 )
 from feedscope.sources.schemas import SLICE_TABLE
+from feedscope.sources.tables import replace_days
 
 DEFAULT_DAY = "2026-03-31"
 
@@ -159,15 +159,14 @@ def _slice_table(spark: SparkSession, data_dir: str, name: str, path: str | None
 def _read_slices(spark: SparkSession, path: str, first: dt.date, last: dt.date) -> DataFrame:
     cols = [f.name for f in SLICE_TABLE.fields]
     return (spark.read.schema(SLICE_TABLE).parquet(path)
-            .where(F.col("event_date").between(F.lit(first), F.lit(last)) & F.col("metrics").isNotNull())
+            .where(F.col("event_date").between(F.lit(first), F.lit(last)))
             .select(*cols))
 
 
 def _write_days(spark: SparkSession, rows: DataFrame, path: str, days: list[dt.date]) -> None:
-    """Replace the partitions of ``days``; each gets a row without metrics, so that a day whose
-    events are gone loses its old slices too. Readers skip that row."""
-    empty = spark.createDataFrame([(d, *[None] * (len(SLICE_TABLE) - 1)) for d in days], SLICE_TABLE)
-    overwrite_partitions(rows.select(*SLICE_TABLE.names).unionByName(empty), path, ["event_date"])
+    """Replace the partitions of ``days``; a day whose events are gone loses its old slices."""
+    slices = cut_lineage(spark, rows.select(*SLICE_TABLE.names))  # a few hundred rows a day
+    replace_days(slices, path, [str(d) for d in days])
 
 
 def compute_daily_slices(spark: SparkSession, data_dir: str, first: dt.date, last: dt.date,

@@ -1,7 +1,7 @@
 """Load the raw logs into typed tables partitioned by event day.
 
-The source schema is checked against the declared one before anything is read, so a
-changed upstream type fails the load instead of silently casting. Rows with an event time
+The schema of every source file is checked against the declared one before anything is read, so a
+changed upstream type or a lacking column fails the load instead of silently casting. Rows with an event time
 go to the table, partitioned by their UTC date, with values kept exactly as received
 (repeats stay repeated, odd spellings and 1970 times stay). Rows without a time go to a
 quarantine table with their original columns. A table holds the rows of one source: loading
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from feedscope.functions import utc_day
 from feedscope.session import digest, job_dir
-from feedscope.sources import check_schema, overwrite_partitions, table_path
-from feedscope.sources.tables import written_partitions
+from feedscope.sources import check_schema, table_path
+from feedscope.sources.tables import replace_days
 from feedscope.sources.schemas import (
     FEED_ACTIONS, LOADED_FEED, LOADED_MESSAGES, MESSAGE_ACTIONS,
 )
@@ -32,15 +32,7 @@ def _load(spark: SparkSession, source: str, declared, loaded_schema, rename: dic
     typed = raw.withColumnsRenamed(rename) if rename else raw
     cols = [f.name for f in loaded_schema.fields]
     rows = typed.where(F.col("time").isNotNull()).withColumn("event_date", utc_day("time"))
-    before = written_partitions(spark, table_dir, "event_date")
-    # each day's rows are brought together, large days in several files of a good size
-    overwrite_partitions(rows.select(*cols).hint("rebalance", "event_date"), table_dir, ["event_date"])
-    loaded = spark.read.schema(loaded_schema).parquet(table_dir)
-    if before:
-        now = {str(r[0]) for r in rows.select("event_date").distinct().collect()}
-        for day in set(before) - now:
-            (loaded.drop("event_date").limit(0).write.mode("overwrite")
-             .parquet(f"{table_dir}/event_date={day}"))
+    replace_days(rows.select(*cols), table_dir)
     (raw.where(F.col("time").isNull()).write.mode("overwrite")
      .parquet(f"{quarantine_dir}/load_id={digest(source)}"))
     return spark.read.schema(loaded_schema).parquet(table_dir).select(*cols)

@@ -41,6 +41,20 @@ def test_schema_mismatch_fails(spark, tmp_path):
         loaders.load_feed_actions(spark, folder, str(tmp_path / "t"), str(tmp_path / "q"))
 
 
+def test_files_without_a_column_fail_the_load(spark, tmp_path):
+    from feedscope.sources.schemas import FEED_ACTIONS
+
+    # Made-up rows with extreme values: only the file that lacks a column is at fault.
+    source = str(tmp_path / "feed_actions.parquet")
+    rows = [(-9223372036854775807, None, chr(0x10FFFF), None, -2147483647, None, None, None), (1, 1, "view", None, 1, 30, "iOS", 0)]
+    spark.createDataFrame(rows, FEED_ACTIONS).write.parquet(source)
+    load = lambda: loaders.load_feed_actions(spark, str(tmp_path), str(tmp_path / "t"), str(tmp_path / "q"))
+    assert load().count() == 0
+    spark.createDataFrame(rows[1:], FEED_ACTIONS).drop("age").write.mode("append").parquet(source)
+    with pytest.raises(ValueError, match="are missing in"):
+        load()
+
+
 def test_reload_follows_a_source_that_shrank(spark, tmp_path):
     # Made-up events: a day and a row without a time that are gone when the source is loaded again.
     import datetime as dt

@@ -38,6 +38,7 @@ def test_slices_follow_removed_and_late_events(spark, tmp_path):
     assert views(run()) == [(1, 1), (2, 1)]
     write(spark, folder, [(1, "view", at(2)), (2, "view", at(2))], [])
     assert views(run()) == [(2, 2)]
+    assert spark.read.parquet(table).where("metrics is null").count() == 0
     write(spark, folder, [(1, "view", at(1))], [])
     assert etl.daily_slice_metrics(spark, folder, "2026-03-02", slice_table=table).count() == 0
 
