@@ -98,7 +98,7 @@ def _verdicts_at_last_bucket(long: DataFrame) -> DataFrame:
     return latest_per_key(sigma_bands(long)).select(*VERDICT_COLUMNS)
 
 
-def _alert_text(verdicts: DataFrame) -> DataFrame:
+def alert_text(verdicts: DataFrame) -> DataFrame:
     alerts = verdicts.where("is_anomaly")
     text = F.format_string(
         "%s left its expected range: now %.2f (%s against the bucket before)",
@@ -131,7 +131,7 @@ def _checked_alerts(spark: SparkSession, data_dir: str, as_of: str, gaps: bool,
     long = cut_lineage(spark, to_long(series, METRICS))
     verdicts = _verdicts_at_last_bucket(long)
     _write_chart(spark, data_dir, parse_instant(as_of), long, series_dir)
-    merge_into_outbox(spark, _alert_text(verdicts), read_notifications(spark, data_dir),
+    merge_into_outbox(spark, alert_text(verdicts), read_notifications(spark, data_dir),
                       _outbox_dir(spark, data_dir, job, outbox_dir))
     return verdicts
 
@@ -155,7 +155,7 @@ def alert_outbox_merge(spark: SparkSession, data_dir: str, as_of: str = ALERT_AS
     """Add the current alerts to the outbox unless recorded for that metric and bucket."""
     start, end = alert_window(as_of)
     long = to_long(_series_between(spark, data_dir, start, end), METRICS)
-    return merge_into_outbox(spark, _alert_text(_verdicts_at_last_bucket(long)),
+    return merge_into_outbox(spark, alert_text(_verdicts_at_last_bucket(long)),
                              read_notifications(spark, data_dir),
                              _outbox_dir(spark, data_dir, "alert_merge", outbox_dir))
 

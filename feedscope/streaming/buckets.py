@@ -10,7 +10,8 @@ bucket table, however late their events came.
 A day with many batches gets its partials merged into ``merged/day=D/upto=N``, which stands
 for all batches up to N; later ones are added to it. So a batch reads a bounded number of
 folders, and only those of the days that it touches. Folders that a merge stands for are no
-longer read, and may be deleted by the store's own retention rules.
+longer read; the handler deletes those that it has written itself since it was made. What an
+earlier run left, at most a merge and the batches since for each day, stays.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from feedscope.functions import ctr_percent, utc_bucket_start, utc_day
 from feedscope.functions.time import between_instants
 from feedscope.session import cut_lineage
 from feedscope.sources import overwrite_partitions, path_exists
-from feedscope.sources.tables import ensure_table, written_partitions
+from feedscope.sources.tables import delete_folders, ensure_table, written_partitions
 from feedscope.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS
 
 BUCKET_MINUTES = 15
@@ -87,6 +88,7 @@ class BucketTable:
         self.table_dir = table_dir
         self.with_messages = with_messages
         self.on_update = on_update
+        self.written: dict[str, list[str]] = {}  # folders of each day, by this handler
 
     @property
     def columns(self) -> list[str]:
@@ -122,10 +124,12 @@ class BucketTable:
             touched = partial.select("day", "ts").distinct().collect()  # at most 96 a day
         finally:
             partial.unpersist()
+        for day in {str(r["day"]) for r in touched}:
+            self.written.setdefault(day, []).append(f"{self.state_dir}/partials/day={day}/batch_id={batch_id}")
         if touched:
             self._update(spark, touched, batch_id)
         if touched and self.on_update is not None:
-            self.on_update(spark, batch_id)
+            self.on_update(spark, batch_id, [r["ts"] for r in touched])
 
     def _update(self, spark: SparkSession, touched: list, batch_id: int) -> None:
         days = sorted({r["day"] for r in touched})
@@ -138,6 +142,9 @@ class BucketTable:
                  .agg(*[F.sum(c).alias(c) for c in ("rows", "likes", "views")])
                  .write.mode("overwrite").parquet(merged))
                 parts = [merged]
+                replaced = self.written.pop(str(day), [])
+                delete_folders(spark, [f for f in replaced if f != merged])
+                self.written[str(day)] = [merged]
             folders += parts
         buckets = F.broadcast(spark.createDataFrame([(r["ts"],) for r in touched], "ts timestamp"))
         mine = self._partials(spark, folders).join(buckets, "ts", "left_semi")
@@ -151,6 +158,19 @@ class BucketTable:
         ensure_table(spark, self.table_dir, self.schema, ["day"])
         return spark.read.schema(self.schema).parquet(self.table_dir).select(*self.columns)
 
+    def read_from(self, spark: SparkSession, first: dt.datetime | None, rows_before: int) -> DataFrame:
+        """The buckets from ``first`` on, with at least ``rows_before`` earlier ones if there are as many.
+
+        Reads whole days; each stored day has a row at least.
+        """
+        if first is None:
+            return self.read(spark)
+        days = written_partitions(spark, self.table_dir, "day")
+        earlier = [d for d in days if d < str(first.date())][-rows_before:]
+        start = min([*earlier, str(first.date())])
+        return (spark.read.schema(self.schema).parquet(self.table_dir)
+                .where(F.col("day") >= F.lit(start).cast("date")).select(*self.columns))
+
     def reached(self, spark: SparkSession) -> dt.datetime | None:
         """Start of the newest bucket that every log has come to; None while one has no events."""
         days = written_partitions(spark, f"{self.state_dir}/partials", "day")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedscope.functions.time import day_start, parse_day
 from feedscope.operators.anomaly import sigma_bands, to_long
-from feedscope.plans.alerts import bands_sql, bucket_series_sql
+from feedscope.plans.alerts import alert_text, bands_sql, bucket_series_sql
 from feedscope.plans.daily import feed_bucket_sql
 from feedscope.session import job_dir
 from feedscope.sources import path_exists, read_notifications, stream_path, table_path
@@ -26,6 +26,8 @@ from feedscope.streaming.buckets import BUCKET_MINUTES, BucketTable, event_strea
 FIRST_DAY = "2026-02-23"
 END_DAY = "2026-04-06"
 METRICS = ["dau_feed", "views", "likes", "ctr", "dau_msgs", "messages"]
+JUDGED = "until timestamp"
+VERDICT_ROWS = 13  # rows before a bucket that its verdict depends on: nine for a band, four more to smooth it
 ALERT_COLUMNS = ["metric", "ts", "value", "low", "up", "change"]
 
 
@@ -71,32 +73,43 @@ def _alerts(series: DataFrame) -> DataFrame:
 
 
 class AlertNotifier:
-    """After each batch, judge the updated series and queue alerts not yet recorded.
+    """After each batch, judge the buckets it changed or closed and queue alerts not yet recorded.
 
     A bucket is judged once its end has passed ``as_of`` (by default the time of the batch) and
-    both logs have come to it: while one log lags, its metrics are not zero but unknown. The
+    both logs have come to it: while one log lags, its metrics are not zero but unknown. How far the
+    buckets are judged is kept in ``judged_dir``; without it, all of them are judged again. The
     outbox keeps every alert once, so a restarted batch queues nothing twice.
     """
 
-    def __init__(self, handler: BucketTable, history: DataFrame, outbox_dir: str,
+    def __init__(self, handler: BucketTable, history: DataFrame, outbox_dir: str, judged_dir: str,
                  as_of: dt.datetime | None = None):
         self.handler = handler
         self.history = history
         self.outbox_dir = outbox_dir
+        self.judged_dir = judged_dir
         self.as_of = as_of
 
-    def __call__(self, spark: SparkSession, batch_id: int) -> None:
+    def _judged_until(self, spark: SparkSession) -> dt.datetime | None:
+        if not path_exists(spark, f"{self.judged_dir}/_SUCCESS"):
+            return None
+        return spark.read.schema(JUDGED).parquet(self.judged_dir).first()["until"]
+
+    def __call__(self, spark: SparkSession, batch_id: int, touched: list[dt.datetime]) -> None:
         reached = self.handler.reached(spark)
         if reached is None:
             return
         ended = (self.as_of or dt.datetime.now(dt.timezone.utc)) - dt.timedelta(minutes=BUCKET_MINUTES)
-        closed = _alerts(self.handler.read(spark)).where(
-            (F.col("ts") <= F.lit(reached)) & (F.col("ts") <= F.lit(ended)))
-        text = F.format_string("Metric %s.\nValue in the bucket: %.2f, band [%.2f, %.2f].",
-                               F.col("metric"), F.col("value"), F.col("low"), F.col("up"))
-        candidates = closed.select(F.lit("alert").alias("kind"), "metric",
-                                   F.col("ts").alias("bucket_ts"), text.alias("text"))
-        merge_into_outbox(spark, candidates, self.history, self.outbox_dir)
+        last = min(reached.astimezone(dt.timezone.utc), ended.astimezone(dt.timezone.utc))
+        until = self._judged_until(spark)
+        first = min([*touched, until]).astimezone(dt.timezone.utc) if until else None
+        series = self.handler.read_from(spark, first, VERDICT_ROWS)
+        closed = sigma_bands(to_long(series, METRICS)).where(F.col("ts") <= F.lit(last))
+        if first:
+            closed = closed.where(F.col("ts") >= F.lit(first))
+        merge_into_outbox(spark, alert_text(closed), self.history, self.outbox_dir,
+                          owner=f"batch {batch_id} of {self.handler.table_dir}")
+        if until is None or last > until.astimezone(dt.timezone.utc):
+            spark.createDataFrame([(last,)], JUDGED).coalesce(1).write.mode("overwrite").parquet(self.judged_dir)
 
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str, first_day: str = FIRST_DAY,
@@ -113,12 +126,11 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str, first_day: str = F
         history = read_notifications(spark, data_dir)
     else:
         history = spark.createDataFrame([], NOTIFICATIONS)
-    handler.on_update = AlertNotifier(handler, history, outbox_dir or f"{base}/outbox", as_of)
+    handler.on_update = AlertNotifier(handler, history, outbox_dir or f"{base}/outbox", f"{base}/judged", as_of)
     _run(spark, data_dir, handler, base, first_day, end_day, True)
     return _alerts(handler.read(spark)).select(*ALERT_COLUMNS)
 
 
-
 STREAM_RANGE_SQL = ("time >= TIMESTAMPTZ '2026-02-23 00:00:00+00' "
                     "AND time < TIMESTAMPTZ '2026-04-06 00:00:00+00'")
 STREAM_BUCKET_METRICS_SQL = bucket_series_sql(STREAM_RANGE_SQL)

@@ -130,6 +130,8 @@ def test_many_batches_are_merged_and_count_once(spark, tmp_path, monkeypatch):
     assert [(r.dau_feed, r.views) for r in table.read(spark).orderBy("ts").collect()] == [(2, 3), (2, 3)]
     folders, _ = table._folders(spark, "2026-03-02")
     assert len(folders) <= 3
+    kept = [p for kind in ("merged", "partials") for p in (tmp_path / "state" / kind / "day=2026-03-02").iterdir() if p.is_dir()]
+    assert len(kept) <= 4
 
 
 def test_alerts_wait_for_both_logs(spark, tmp_path):
@@ -153,3 +155,26 @@ def test_alerts_wait_for_both_logs(spark, tmp_path):
     alerts_now = run()
     assert {m for m, _ in alerts_now} == {"dau_feed", "views", "dau_msgs", "messages"}
     assert sorted(queued()) == sorted(alerts_now)
+
+
+def test_alerts_judge_changed_buckets_only(spark, tmp_path, monkeypatch):
+    from feedscope.operators.anomaly import sigma_bands
+    from feedscope.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS
+
+    # Made-up logs of forty days with a few buckets each, loaded day by day at the end; some rows come two days late.
+    t0 = dt.datetime(2026, 2, 23, tzinfo=dt.timezone.utc)
+    at = lambda n: t0 + dt.timedelta(days=n // 3, minutes=15 * (n % 3))
+    users = lambda n: 60 if n in (60, 100, 118) else 4 + n % 2
+    put = lambda rows, schema, name: (spark.createDataFrame(rows, schema).coalesce(1).write.mode("append")
+                                      .parquet(str(tmp_path / "src" / f"{name}.parquet")))
+    judged = []
+    monkeypatch.setattr(jobs, "sigma_bands", lambda long: judged.append(long.select("ts").distinct().count()) or sigma_bands(long))
+    late = range(112, 114)
+    for ns in ([n for n in range(114) if n not in late], [114, 115, 116], [*late, 117, 118, 119]):
+        put([(u, 1, "view", at(n), 1, 20, "iOS", 0) for n in ns for u in range(users(n))], FEED_ACTIONS, "feed_actions")
+        put([(u, 2, at(n), 1, 20, "iOS") for n in ns for u in range(5)], MESSAGE_ACTIONS, "message_actions")
+        alerts_now = jobs.stream_anomaly_alerts(spark, str(tmp_path / "src"), base_dir=str(tmp_path / "job"))
+        final = {(r.metric, r.ts) for r in alerts_now.collect()}
+    assert judged[0::2][0] == 112 and max(judged[0::2][1:]) <= 3 * (13 + 3)
+    queued = [(r.metric, r.bucket_ts) for r in spark.read.parquet(str(tmp_path / "job" / "outbox")).collect()]
+    assert len(queued) == len(set(queued)) and set(queued) >= final and len(final) == 6
