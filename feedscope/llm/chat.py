@@ -9,6 +9,8 @@ a ``<`` that is already followed by backslashes and a bar gets one more) and com
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,17 +31,23 @@ def render(role: Column, text: Column) -> Column:
     return F.concat(F.lit(OPEN + TURN), role, F.lit(OPEN + TEXT), text, F.lit(OPEN + END))
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once, even if lambda functions read it for every element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def parse(formatted: Column) -> Column:
     """Array of (role, text) read from a formatted string; null if it breaks the grammar."""
-    pieces = F.split(formatted, r"<\|")
-    groups = F.when(F.size(pieces) > 1, F.transform(
-        F.sequence(F.lit(1), F.size(pieces) - 1, F.lit(3)), lambda i: F.slice(pieces, i + 1, 3))
-    ).otherwise(F.array().cast("array<array<string>>"))
     body = lambda piece, mark: unescape(F.substr(piece, F.lit(len(mark) + 1)))
-    right = F.forall(groups, lambda g: (F.size(g) == 3) & F.startswith(F.get(g, F.lit(0)), F.lit(TURN))
-                     & F.startswith(F.get(g, F.lit(1)), F.lit(TEXT)) & (F.get(g, F.lit(2)) == END))
-    return F.when(right & (F.get(pieces, F.lit(0)) == ""), F.transform(groups, lambda g: F.struct(
-        body(F.get(g, F.lit(0)), TURN).alias("role"), body(F.get(g, F.lit(1)), TEXT).alias("text"))))
+
+    def read(pieces: Column) -> Column:
+        places = F.when(F.size(pieces) > 1, F.sequence(F.lit(1), F.size(pieces) - 1, F.lit(3))).otherwise(F.array().cast("array<int>"))
+        right = F.forall(places, lambda i: F.startswith(F.get(pieces, i), F.lit(TURN)) & F.startswith(F.get(pieces, i + 1), F.lit(TEXT))
+                         & (F.get(pieces, i + 2) == END))
+        return F.when((F.size(pieces) % 3 == 1) & (F.get(pieces, F.lit(0)) == "") & right, F.transform(places, lambda i: F.struct(
+            body(F.get(pieces, i), TURN).alias("role"), body(F.get(pieces, i + 1), TEXT).alias("text"))))
+
+    return _with(F.split(formatted, r"<\|"), read)
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
@@ -76,6 +84,9 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
 
 def loss_text(formatted: Column, spans: Column) -> Column:
-    """All text under the loss mask, as it was before formatting."""
-    return F.array_join(F.transform(spans, lambda s: unescape(
-        F.substr(formatted, (s["start"] + 1).cast("int"), s["length"].cast("int")))), "")
+    """All text under the loss mask, as it was before formatting.
+
+    With four bytes for each code point, a span is found without reading the text before it.
+    """
+    return _with(F.encode(formatted, "UTF-32"), lambda wide: F.array_join(F.transform(spans, lambda s: unescape(
+        F.decode(F.substring(wide, (4 * s["start"] + 1).cast("int"), (4 * s["length"]).cast("int")), "UTF-32"))), ""))
