@@ -3,7 +3,8 @@
 A document is cut into leaves of a few hundred characters at places that no token crosses. A
 binary tree over the leaves keeps the characters and tokens of every subtree. An edit is found by
 walking down the character sums; only the leaves that it touches, and one whole leaf on either
-side as context, are encoded again, and the sums above them are updated.
+side as context, are encoded again, and the sums above them are updated. What was encoded again
+is cut into leaves again, so that however many edits a place has seen, the next one stays small.
 """
 
 from __future__ import annotations
@@ -23,6 +24,23 @@ TREE = "struct<n_tokens: bigint, chars: array<int>, tokens: array<int>>"
 EDITED = "struct<text: string, n_tokens: bigint, n_encoded: bigint, chars: array<int>, tokens: array<int>>"
 
 
+def _parts(text: str) -> list[str]:
+    """The text in pieces of LEAF_CHARS or a little more, cut where no token crosses; at least one."""
+    cuts = [0]
+    while found := BREAK.search(text, cuts[-1] + LEAF_CHARS):
+        cuts.append(found.start())
+    return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
+
+
+def _sums(leaves: list[int]) -> list[int]:
+    """The leaves with all subtree sums before them."""
+    n = 1 << (len(leaves) - 1).bit_length()
+    tree = [0] * n + leaves + [0] * (n - len(leaves))
+    for node in range(n - 1, 0, -1):
+        tree[node] = tree[2 * node] + tree[2 * node + 1]
+    return tree
+
+
 class TokenTree:
     """Text with subtree sums: node 1 is the root, node i has children 2i and 2i + 1."""
 
@@ -33,18 +51,8 @@ class TokenTree:
 
     @classmethod
     def build(cls, text: str, enc: Encoder) -> TokenTree:
-        cuts = [0]
-        while found := BREAK.search(text, cuts[-1] + LEAF_CHARS):
-            cuts.append(found.start())
-        parts = [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
-        leaves = 1 << (len(parts) - 1).bit_length()
-        sums = []
-        for values in ([len(p) for p in parts], [enc.count(p) for p in parts]):
-            tree = [0] * leaves + values + [0] * (leaves - len(parts))
-            for node in range(leaves - 1, 0, -1):
-                tree[node] = tree[2 * node] + tree[2 * node + 1]
-            sums.append(tree)
-        return cls(text, *sums)
+        parts = _parts(text)
+        return cls(text, _sums([len(p) for p in parts]), _sums([enc.count(p) for p in parts]))
 
     def _leaf(self, at: int) -> tuple[int, int]:
         """The leaf that holds character ``at`` (the last filled one at the end), and its start."""
@@ -78,10 +86,15 @@ class TokenTree:
         stop += len(added) - removed
         part = self.text[start:stop]
         self.encoded += len(part)
-        for node in range(first + 1, last + 1):
-            if self.chars[node]:
-                self._set(node, 0, 0)
-        self._set(first, len(part), enc.count(part))
+        leaves = [(len(p), enc.count(p)) for p in _parts(part)]
+        if len(leaves) <= last + 1 - first:
+            for node in range(first, last + 1):
+                self._set(node, *(leaves[node - first] if node - first < len(leaves) else (0, 0)))
+        else:
+            rows = [*zip(self.chars, self.tokens)][self.leaves:]
+            rows[first - self.leaves:last + 1 - self.leaves] = leaves
+            self.chars, self.tokens = (_sums(list(column)) for column in zip(*(r for r in rows if r[0])))
+            self.leaves = len(self.chars) // 2
 
 
 def token_tree(text: Column, vocabulary: bytes) -> Column:
