@@ -182,16 +182,24 @@ def quoted(words: list[str]) -> set[int]:
     return inside
 
 
-def sample_words(labelled: DataFrame, examples: int = 8000) -> DataFrame:
-    """About ``examples`` labelled rows (toxic, words), chosen by the hash of their text.
-
-    ``labelled`` has columns text and toxic (0 or 1); rows without either are no examples. Only
-    each text's distinct lower-case words are kept, with spaces between them.
+def sample_words(labelled: DataFrame, examples: int = 8000, most_chars: int = 32 << 20) -> DataFrame:
+    """Labelled rows to learn from (toxic, words, weight): about half of ``examples`` of each label.
+
+    ``labelled`` has columns text and toxic (0 or 1); rows without either are no examples, nor are
+    texts of over a million characters. Rows are chosen by the hash of their text, and fewer if
+    their texts would exceed ``most_chars``. Only each text's distinct lower-case words are kept,
+    with spaces between them. ``weight`` is the number of labelled rows that one stands for, so that
+    toxic texts may be as rare as they are.
     """
-    rows = labelled.where("toxic in (0, 1) and text is not null")
-    share = examples / max(rows.count(), 1)
+    size = F.length("text")
+    rows = labelled.where("toxic in (0, 1) and text is not null").where(size <= 1_000_000)
+    shares = {0: 1.0, 1: 1.0}
+    for toxic, n, chars in rows.groupBy("toxic").agg(F.count("*"), F.sum(size)).collect():
+        shares[toxic] = min(1.0, examples / 2 / n, most_chars / 2 / max(chars, 1))
+    share = F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0])
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    return rows.where(draw < share).select("toxic", F.array_join(F.array_distinct(F.split(F.lower("text"), r"\s+")), " ").alias("words"))
+    return rows.where(draw < share).select(
+        "toxic", F.array_join(F.array_distinct(F.split(F.lower("text"), r"\s+")), " ").alias("words"), (1 / share).alias("weight"))
 
 
 def _forms(words: str) -> Counter:
@@ -208,13 +216,14 @@ def _covers(term: str, stem: bool, other: str) -> bool:
 
 
 def learn(examples: pd.DataFrame) -> ToxicityModel:
-    """Lexicon and weights from columns toxic and words.
+    """Lexicon and weights from columns toxic and words, and weight if the rows don't stand for themselves.
 
     A word or word beginning becomes a term if toxic documents hold it, or several words with it,
     more often than chance explains over all candidates tried, and at least ten times as often as
     others. Of a word and its beginnings the most telling is kept, and the longest of equals.
     """
     groups = [examples.loc[examples["toxic"] == k, "words"] for k in (0, 1)]
+    rows = [examples.loc[g.index, "weight"].sum() if "weight" in examples else len(g) for g in groups]
     sizes = [len(g) for g in groups]
     if not all(sizes):
         return ToxicityModel(base=math.log((sizes[1] + 0.5) / (sizes[0] + 0.5)) if sum(sizes) else -3.0)
@@ -254,7 +263,7 @@ def learn(examples: pd.DataFrame) -> ToxicityModel:
     guess = lambda t: odds(near[1][t], near[0][t]) if near[0][t] else 0.75 * exact[t][0]
     return ToxicityModel(stems, {t: [max(x - none, 0.0) for x in v] for t, v in exact.items()},
                          {t: guess(t) - none if guess(t) > math.log(10) else 0.0 for t in stems},
-                         math.log(sizes[1] / sizes[0]) + none)
+                         math.log(rows[1] / rows[0]) + none)
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
