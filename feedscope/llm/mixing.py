@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from feedscope.llm.common import if_small, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-BUCKETS = 1024
+BUCKETS = 1 << 18
 ADDED = ("source_size", "target", "taken")
 
 
@@ -58,8 +58,8 @@ def mix(docs: DataFrame, size: str, weight: Column | None = None, share: float =
     Documents without a source form a source of their own. Rows that repeat a key count as
     documents of their own. Reruns take the same words whatever the partitioning.
 
-    Only per-source and per-bucket sums are shuffled, and the rows of one bucket in 1024 of each
-    source, in which the last copies fall.
+    Only per-source and per-bucket sums are shuffled, and the rows of one bucket in BUCKETS of each
+    source, in which the last copies fall: about 130 MB of a source of 33 TB.
     """
     docs = docs.drop(*ADDED)
     draw = F.xxhash64(F.col(key).cast("string"), F.lit(seed))

@@ -69,6 +69,17 @@ def test_toxicity_with_misspelling_and_quotation(spark):
     assert all(s < 0.3 for s in (*got[:3], got[7], got[8])), got
 
 
+def test_rare_toxic_texts_are_learned_from(spark):
+    """One labelled text in 200 is toxic, and the sample holds far fewer than all."""
+    rng = random.Random(12)
+    labelled = spark.createDataFrame(toxic_examples(rng, 1, 60) + toxic_examples(rng, 0, 12_000), "toxic int, text string")
+    sample = toxicity.sample_words(labelled, examples=1000)
+    model = toxicity.learn(sample.toPandas())
+    clean = [prose(rng, 50) for _ in range(50)]
+    assert min(model.score(f"{c} you grumblet") for c in clean) > 0.7 > 0.1 > max(map(model.score, clean))
+    assert toxicity.sample_words(labelled, most_chars=40_000).agg(F.sum(F.length("words"))).first()[0] < 60_000
+
+
 def test_terms_in_quoted_sentences():
     """Made-up sentences with the invented insults 'grumblet' and 'zorq'."""
     model = toxicity.ToxicityModel({"grumblet": False, "zorq": True}, {t: [6.0] * 3 for t in ("grumblet", "zorq")},

@@ -1,12 +1,14 @@
 """Mixing, chat formatting, packing and token counts: exact sums and round trips."""
 
 import random
-from collections import defaultdict
+import time
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from feedscope.llm import chat, mixing, packing, token_counts, topk
 from feedscope.llm.tokens import Encoder, read_vocabulary
 from tests.llm.samples import prose
@@ -42,6 +44,18 @@ def test_repeated_rows_hold_the_words_taken(spark):
     assert {r["doc_id"] for r in out} == set(range(9))
 
 
+def test_mixed_sources_keep_every_document_whole(spark):
+    rng = random.Random(15)
+    rows = [(i, prose(rng, rng.randint(1, 40)), ("big", "mid", None)[min(i // 300, 2)] if i < 620 else "tiny") for i in range(640)] + [(999, None, "big")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    out = Counter(map(tuple, corpus_pipeline.mixed_sources(spark, docs, "").collect()))
+    assert set(out) == set(rows) and max(out.values()) == 2 and out[rows[-1]] == 1
+    words = lambda source, times: sum(n * len(r[1].split()) for r, n in times.items() if r[1] and (source == "all" or r[2] == source))
+    once = Counter(rows)
+    assert 1.45 < words("all", out) / words("all", once) <= 1.5
+    assert words("tiny", out) == 2 * words("tiny", once) and words("big", out) < 1.6 * words("big", once)
+
+
 def test_chat_round_trip(spark):
     """Made-up chat turns, many with text that looks like the format's own marks."""
     rng = random.Random(10)
@@ -63,6 +77,18 @@ def test_chat_round_trip(spark):
     assert got.limit(0).count() == 0
 
 
+def test_long_conversations_take_linear_time(spark):
+    """A made-up conversation of 40,000 turns; time that grew with the square of the turns would be hours."""
+    n = 40_000
+    rows = spark.range(n).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"),
+                                 F.when(F.col("id") % 2 == 0, "user").otherwise("assistant").alias("role"), F.lit("é <| hi").alias("text"))
+    got = chat.format_conversations(rows)
+    start = time.perf_counter()
+    read = got.select(F.size(chat.parse(F.col("formatted"))), F.length(chat.loss_text(F.col("formatted"), F.col("loss_spans")))).first()
+    assert tuple(read) == (n, n // 2 * 7)
+    assert time.perf_counter() - start < 60
+
+
 def test_parser_refuses_broken_text(spark):
     broken = ["", "x", "<|turn|>user<|text|>a", "x<|turn|>u<|text|>a<|end|>\n", "<|text|>u<|turn|>a<|end|>\n"]
     df = spark.createDataFrame([(t,) for t in broken], "t string").select("t", chat.parse(F.col("t")).alias("p"))
@@ -114,6 +140,17 @@ def test_token_tree_follows_edits(monkeypatch):
             assert tree.text == expected and tree.tokens[1] == enc.count(expected) and tree.chars[1] == len(expected)
 
 
+def test_many_edits_of_one_place_stay_local():
+    enc = Encoder(read_vocabulary())
+    tree = token_counts.TokenTree.build("many words " * 9000, enc)
+    encoded = []
+    for i in range(2000):
+        before = tree.encoded
+        tree.edit(50_000 + 11 * (i % 300), 0, "some added text ", enc)
+        encoded.append(tree.encoded - before)
+    assert max(encoded) < 3000 and tree.tokens[1] == enc.count(tree.text)
+
+
 def test_edited_counts_of_odd_rows(spark):
     rows = [(1, None, [(0, 0, "new text")]), (2, "", None), (3, "word " * 40_000, [(100_000, 5, "other "), None])]
     df = spark.createDataFrame(rows, "doc_id long, text string, edits array<struct<at: int, removed: int, added: string>>")
