@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedscope.llm import decontamination, jaccard_join, language, mixing, packing
 from feedscope.llm.common import fresh, if_small, table
 from feedscope.session import work_dir
+from feedscope.sources.tables import delete_folders
 
 LEAST_SCORE = 0.3
 ID_BYTES = 48
@@ -71,11 +72,16 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats documents so that small sources count for more: weights are sizes to the power 0.7."""
+    """Every document once, and half as many words again so that small sources count for more.
+
+    The further half is dealt by size to the power 0.7, with each source used up once at most. Only
+    whole documents are repeated.
+    """
     size = fresh(docs, "size")
     counted = docs.withColumn(size, mixing.words_in(F.col("text")))
-    mixed = mixing.mix(counted, size, F.pow("source_size", F.lit(0.7)))
-    return mixing.repeated(mixed, size).select(docs.columns)
+    mixed = mixing.mix(counted, size, F.pow("source_size", F.lit(0.7)), share=0.5, max_epochs=1.0)
+    again = F.when(F.col("taken") >= F.col(size), F.col(size)).otherwise(0)
+    return mixing.repeated(mixed.withColumn("taken", F.col(size) + again), size).select(docs.columns)
 
 
 def packed_rows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -93,11 +99,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the documents of a data folder, with each one's result stored as Parquet."""
+    """Applies all stages to the documents of a data folder, with each one's result stored as Parquet.
+
+    A stage's result is deleted as soon as the next one's is stored.
+    """
     folder = f"{work_dir(spark)}/corpus-{uuid.uuid4().hex}"
     docs = table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
         stage(spark, docs, sf_dir).write.parquet(path)
+        if number:
+            delete_folders(spark, [f"{folder}/{number - 1}"])
         docs = spark.read.parquet(path)
     return docs
