@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedscope.llm.common import stored
+from feedscope.llm.common import if_small, stored
 
 BLOCK = 8192
 QUERIES = 128
@@ -146,7 +146,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec_i
     index = _packed(whole_vectors(vectors, key, vector, scale), BLOCK).transform(stored)
     asked = _packed(whole_vectors(queries, key, vector, scale), QUERIES).withColumnsRenamed(
         {"part": "asking", "ids": "query_ids", "vectors": "query_vectors"})
-    work = asked.join(index.select("dims", "part"), "dims").join(index, ["dims", "part"])
+    # The list of blocks is short; joined by a shuffle, all pairs of one length would meet in one task.
+    work = asked.join(if_small(index.select("dims", "part"), 64), "dims").join(index, ["dims", "part"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, block = None, None
