@@ -58,7 +58,7 @@ def document_toxicity(spark: SparkSession, sf_dir: str, threshold: float = 0.7)
     """Toxicity of every document, learned from two thirds of the labelled ones."""
     docs = table(spark, sf_dir, "documents").select("doc_id", "text")
     labels = table(spark, sf_dir, "labels").where(fold("doc_id", 3) != 1).select("doc_id", "toxic")
-    model = toxicity.learn(toxicity.sample_words(docs.join(labels, "doc_id")).toPandas())
+    model = toxicity.learn(toxicity.sample_words(docs, labels).toPandas())
     return (docs.withColumn("score", toxicity.toxicity(F.col("text"), model))
             .select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score",
                     (F.col("score") >= threshold).cast("int").alias("predicted")))

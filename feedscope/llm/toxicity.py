@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedscope.llm.common import stored
+
 PARTS = re.compile(r"[^\W_]+")
 LOOKALIKES = str.maketrans("013457@$", "oieastas")
 STEM_LENGTHS = range(4, 9)
@@ -182,24 +184,28 @@ def quoted(words: list[str]) -> set[int]:
     return inside
 
 
-def sample_words(labelled: DataFrame, examples: int = 8000, most_chars: int = 32 << 20) -> DataFrame:
-    """Labelled rows to learn from (toxic, words, weight): about half of ``examples`` of each label.
+def sample_words(docs: DataFrame, labels: DataFrame, key: str = "doc_id", examples: int = 8000,
+                 most_chars: int = 32 << 20) -> DataFrame:
+    """Labelled texts to learn from (toxic, words, weight): about half of ``examples`` of each label.
+
+    ``docs`` has the key and text, ``labels`` the key and toxic (0 or 1); rows without any of them
+    are no examples, nor are texts of over a million characters. Rows are chosen by the hash of their
+    text, and fewer if their texts would exceed ``most_chars``. Only each text's distinct lower-case
+    words are kept, with spaces between them. ``weight`` is the number of labelled rows that one
+    stands for, so that toxic texts may be as rare as they are.
 
-    ``labelled`` has columns text and toxic (0 or 1); rows without either are no examples, nor are
-    texts of over a million characters. Rows are chosen by the hash of their text, and fewer if
-    their texts would exceed ``most_chars``. Only each text's distinct lower-case words are kept,
-    with spaces between them. ``weight`` is the number of labelled rows that one stands for, so that
-    toxic texts may be as rare as they are.
+    Texts don't travel to be joined with their labels: the rows are chosen by their sizes and hashes.
     """
-    size = F.length("text")
-    rows = labelled.where("toxic in (0, 1) and text is not null").where(size <= 1_000_000)
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
+    sizes = docs.where("text is not null").select(key, F.length("text").alias("size"), draw.alias("draw")).where("size <= 1000000")
+    rows = sizes.join(labels.where("toxic in (0, 1)").select(key, "toxic"), key).transform(stored)
     shares = {0: 1.0, 1: 1.0}
-    for toxic, n, chars in rows.groupBy("toxic").agg(F.count("*"), F.sum(size)).collect():
+    for toxic, n, chars in rows.groupBy("toxic").agg(F.count("*"), F.sum("size")).collect():
         shares[toxic] = min(1.0, examples / 2 / n, most_chars / 2 / max(chars, 1))
     share = F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    return rows.where(draw < share).select(
-        "toxic", F.array_join(F.array_distinct(F.split(F.lower("text"), r"\s+")), " ").alias("words"), (1 / share).alias("weight"))
+    chosen = rows.where(F.col("draw") < share).select(key, "toxic", (1 / share).alias("weight")).distinct()
+    return docs.where("text is not null").join(F.broadcast(chosen), key).select(  # about ``examples`` rows
+        "toxic", F.array_join(F.array_distinct(F.split(F.lower("text"), r"\s+")), " ").alias("words"), "weight")
 
 
 def _forms(words: str) -> Counter:

@@ -54,11 +54,16 @@ def toxic_examples(rng, toxic, n):
     return rows
 
 
+def labelled(spark, rows):
+    """Texts and labels of rows (toxic, text)."""
+    return (spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string"),
+            spark.createDataFrame([(i, g) for i, (g, _) in enumerate(rows)], "doc_id long, toxic int"))
+
+
 def test_toxicity_with_misspelling_and_quotation(spark):
     rng = random.Random(5)
     rows = toxic_examples(rng, 1, 60) + toxic_examples(rng, 0, 300) + [(None, "x"), (1, None)]
-    labelled = spark.createDataFrame(rows, "toxic int, text string")
-    model = toxicity.learn(toxicity.sample_words(labelled).toPandas())
+    model = toxicity.learn(toxicity.sample_words(*labelled(spark, rows)).toPandas())
     assert "grumblet" in model.exact and model.stems["grumblet"] in (True, False)
     clean = prose(rng, 50)
     texts = [clean, "", None, clean + " you grumblet", clean + " you grumblett", clean + " you grumb1et", clean + " zorqab",
@@ -72,12 +77,12 @@ def test_toxicity_with_misspelling_and_quotation(spark):
 def test_rare_toxic_texts_are_learned_from(spark):
     """One labelled text in 200 is toxic, and the sample holds far fewer than all."""
     rng = random.Random(12)
-    labelled = spark.createDataFrame(toxic_examples(rng, 1, 60) + toxic_examples(rng, 0, 12_000), "toxic int, text string")
-    sample = toxicity.sample_words(labelled, examples=1000)
+    docs, labels = labelled(spark, toxic_examples(rng, 1, 60) + toxic_examples(rng, 0, 12_000))
+    sample = toxicity.sample_words(docs, labels, examples=1000)
     model = toxicity.learn(sample.toPandas())
     clean = [prose(rng, 50) for _ in range(50)]
     assert min(model.score(f"{c} you grumblet") for c in clean) > 0.7 > 0.1 > max(map(model.score, clean))
-    assert toxicity.sample_words(labelled, most_chars=40_000).agg(F.sum(F.length("words"))).first()[0] < 60_000
+    assert toxicity.sample_words(docs, labels, most_chars=40_000).agg(F.sum(F.length("words"))).first()[0] < 60_000
 
 
 def test_terms_in_quoted_sentences():
