@@ -37,20 +37,23 @@ def experiment_arms(experiments: DataFrame) -> DataFrame:
                        "period_start", "period_end")
 
 
-def experiment_events(feed: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Feed rows inside an experiment's period and groups, tagged with exp_id and role."""
+def experiment_events(feed: DataFrame, experiments: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Feed rows inside an experiment's period and groups, tagged with exp_id and role.
+
+    ``keep`` names further columns of the feed to return.
+    """
     arms = experiment_arms(experiments).select("exp_id", "exp_group", "role",
                                                "period_start", "period_end")
     span = arms.agg(F.min("period_start"), F.max("period_end")).first()
     events = feed.where(F.col("exp_group").isNotNull() & F.col("time").isNotNull())
     if span[0] is not None:
         events = events.where((F.col("time") >= F.lit(span[0])) & (F.col("time") < F.lit(span[1])))
-    events = events.select("user_id", "action", "time", F.col("exp_group").alias("_grp"))
+    events = events.select("user_id", "action", "time", *(keep or []), F.col("exp_group").alias("_grp"))
     arms = bounded_broadcast(arms, REGISTRY_BROADCAST_ROWS)
     joined = events.join(arms, (F.col("_grp") == F.col("exp_group"))
                          & (F.col("time") >= F.col("period_start"))
                          & (F.col("time") < F.col("period_end")))
-    return joined.select("exp_id", "exp_group", "role", "user_id", "action", "time")
+    return joined.select("exp_id", "exp_group", "role", "user_id", "action", "time", *(keep or []))
 
 
 def experiment_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:

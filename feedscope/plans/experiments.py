@@ -440,6 +440,21 @@ def _student_p_sql(t: str, df: str, steps: int = 20000) -> str:
         FROM range(0, {steps} + 1) r(i))) END"""
 
 
+def few_units_p_sql(t: str, df: str, steps: int = 20000) -> str:
+    """As ``_student_p_sql``, but also right below two degrees of freedom, where that integrand has a pole.
+
+    ``p = 2 / B(df/2, 1/2) * integral over [0, atan(sqrt(df) / |t|)] of sin(x)^(df - 1) dx``; with
+    ``x = v^4`` the integrand is smooth for any df from 1.
+    """
+    end = f"pow(atan2(sqrt({df}), abs({t})), 0.25)"
+    return f"""CASE WHEN {t} IS NULL OR {df} IS NULL THEN NULL ELSE (
+  SELECT least(1.0, 2.0 / exp(lgamma({df} / 2) + lgamma(0.5) - lgamma({df} / 2 + 0.5))
+         * ({end} / {steps}) / 3 * sum(w * 4 * pow(v, 3) * pow(sin(pow(v, 4)), {df} - 1)))
+  FROM (SELECT CASE WHEN i = 0 OR i = {steps} THEN 1 WHEN i % 2 = 1 THEN 4 ELSE 2 END AS w,
+               i * {end} / {steps} AS v
+        FROM range(0, {steps} + 1) r(i))) END"""
+
+
 def _normal_p_sql(z: str, steps: int = 20000, span: float = 12.0) -> str:
     """``min(1, erfc(z / sqrt 2))`` as a correlated SQL subquery (Simpson's rule, used in tests)."""
     lo = f"({z} / sqrt(2.0))"
@@ -450,10 +465,10 @@ def _normal_p_sql(z: str, steps: int = 20000, span: float = 12.0) -> str:
         FROM range(0, {steps} + 1) r(i))) END"""
 
 
-def _welch_sql(source: str, keys: str, a: str, b: str) -> str:
+def welch_sql(source: str, keys: str, a: str, b: str, p_value=_student_p_sql) -> str:
     """Welch summary per key over ``source`` (columns keys, arm, v)."""
     return f"""
-SELECT {keys}, n_a, n_b, mean_a, mean_b, t, df, {_student_p_sql('t', 'df')} AS p_value
+SELECT {keys}, n_a, n_b, mean_a, mean_b, t, df, {p_value('t', 'df')} AS p_value
 FROM (
   SELECT *, CASE WHEN ok THEN (mean_a - mean_b) / sqrt(var_a / n_a + var_b / n_b) END AS t,
          CASE WHEN ok THEN pow(var_a / n_a + var_b / n_b, 2)
@@ -497,7 +512,7 @@ FROM (
 """).replace("{p}", _normal_p_sql("z"))
 
 WELCH_TTEST_CTR_SQL = UNITS_SQL + """
-, w AS (""" + _welch_sql(_CTR_VALUES_SQL, "exp_id", "treatment", "control") + """)
+, w AS (""" + welch_sql(_CTR_VALUES_SQL, "exp_id", "treatment", "control") + """)
 SELECT e.exp_id, coalesce(n_a, 0) AS n_a, coalesce(n_b, 0) AS n_b, mean_a, mean_b, t, df, p_value
 FROM experiments e LEFT JOIN w USING (exp_id)
 """
@@ -517,7 +532,7 @@ _LINEARIZED_VALUES_SQL = """(
                           FROM units WHERE role = 'control' GROUP BY 1) c USING (exp_id))"""
 
 LINEARIZED_TEST_SQL = UNITS_SQL + """
-, w AS (""" + _welch_sql(_LINEARIZED_VALUES_SQL, "exp_id, metric", "control", "treatment") + """)
+, w AS (""" + welch_sql(_LINEARIZED_VALUES_SQL, "exp_id, metric", "control", "treatment") + """)
 SELECT g.exp_id, g.metric, coalesce(n_a, 0) AS n_a, coalesce(n_b, 0) AS n_b, mean_a, mean_b,
        t, df, p_value
 FROM (SELECT exp_id, m.metric FROM experiments,
@@ -526,9 +541,9 @@ LEFT JOIN w USING (exp_id, metric)
 """
 
 EXPERIMENT_SCORECARD_SQL = UNITS_SQL + """
-, w AS (""" + _welch_sql(_CTR_VALUES_SQL, "exp_id", "treatment", "control") + """),
+, w AS (""" + welch_sql(_CTR_VALUES_SQL, "exp_id", "treatment", "control") + """),
 m AS (""" + _MANN_WHITNEY_SQL + """),
-l AS (""" + _welch_sql("(SELECT * FROM " + _LINEARIZED_VALUES_SQL
+l AS (""" + welch_sql("(SELECT * FROM " + _LINEARIZED_VALUES_SQL
                        + " WHERE metric = 'linearized_likes')", "exp_id", "control", "treatment") + """),
 g AS (SELECT exp_id, count(*) FILTER (WHERE role = 'control') AS users_control,
              count(*) FILTER (WHERE role = 'treatment') AS users_treatment,
@@ -545,7 +560,7 @@ LEFT JOIN m USING (exp_id) LEFT JOIN l USING (exp_id)
 """
 
 AB_TEST_SQL = UNITS_SQL + """
-, w AS (""" + _welch_sql(_CTR_VALUES_SQL, "exp_id", "treatment", "control") + """),
+, w AS (""" + welch_sql(_CTR_VALUES_SQL, "exp_id", "treatment", "control") + """),
 m AS (""" + _MANN_WHITNEY_SQL + """)
 SELECT 'welch' AS method, n_a, n_b, mean_a, mean_b,
        CASE WHEN n_a >= 2 AND n_b >= 2 THEN t END AS statistic,
@@ -570,5 +585,5 @@ units AS (
    AND CAST(timezone('UTC', f.time) AS DATE) BETWEEN a.start_date AND a.end_date
   JOIN cut c ON c.exp_id = a.exp_id AND CAST(timezone('UTC', f.time) AS DATE) <= c.cutoff
   GROUP BY 1, 2, 3, 4, a.exp_group)
-""" + _welch_sql("(SELECT exp_id, cutoff AS day, role AS arm, likes / NULLIF(views, 0)::DOUBLE AS v "
+""" + welch_sql("(SELECT exp_id, cutoff AS day, role AS arm, likes / NULLIF(views, 0)::DOUBLE AS v "
                  "FROM units)", "exp_id, day", "treatment", "control")
