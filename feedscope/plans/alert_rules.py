@@ -11,24 +11,31 @@ from pyspark.sql import functions as F
 
 from feedscope.operators.anomaly import to_long
 from feedscope.plans.alerts import METRICS, bucket_series_sql, build_bucket_series
-from feedscope.sources import read_feed, read_messages, read_notifications, read_table, timed
+from feedscope.sources import bounded_broadcast, read_feed, read_messages, read_notifications, read_table, timed
 
 OTHER = "(no such metric)"
+# A rule's period is under 100 bytes: up to 100,000 (10 MB) are broadcast.
+RULES = 100_000
 
 
 def alert_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each alert sent, the rule version recorded for it, and whether that version was in force."""
+    """Each alert sent, the rule version recorded for it, and whether that version was in force.
+
+    Versions become periods first, so that an alert meets one of them and not all earlier ones.
+    """
     alerts = (read_notifications(spark, data_dir).where("kind = 'alert'")
               .select("notification_id", "metric", "bucket_ts").dropDuplicates(["notification_id"]))
     rules = read_table(spark, data_dir, "alert_rules")
     uses = read_table(spark, data_dir, "alert_rule_uses").dropDuplicates(["notification_id"])
-    versions = rules.select(F.col("metric").alias("of"), "valid_from", F.col("rule_id").alias("version"))
-    in_force = (alerts.join(versions, (F.col("metric") == F.col("of")) & (F.col("valid_from") <= F.col("bucket_ts")))
-                .groupBy("notification_id").agg(F.max(F.struct("valid_from", "version"))["version"].alias("rule_in_force")))
+    until = F.lead("valid_from").over(Window.partitionBy("of").orderBy("valid_from"))
+    periods = (rules.groupBy(F.col("metric").alias("of"), "valid_from").agg(F.max("rule_id").alias("rule_in_force"))
+               .withColumn("until", until))
+    in_force = ((F.col("metric") == F.col("of")) & (F.col("valid_from") <= F.col("bucket_ts"))
+                & (F.col("until").isNull() | (F.col("bucket_ts") < F.col("until"))))
     verdict = (F.when(F.col("rule_id").isNull(), "unrecorded")
                .when(F.col("rule_id") == F.col("rule_in_force"), "in_force").otherwise("other"))
     return (alerts.join(uses, "notification_id", "left").join(rules.select("rule_id", "sigma", "min_change"), "rule_id", "left")
-            .join(in_force, "notification_id", "left")
+            .join(bounded_broadcast(periods, RULES), in_force, "left")
             .select("notification_id", "metric", "bucket_ts", "rule_id", "sigma", "min_change", "rule_in_force",
                     verdict.alias("verdict")))
 
