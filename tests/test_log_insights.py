@@ -53,6 +53,14 @@ def test_busy_accounts_share_no_contacts(spark):
     assert [tuple(r) for r in found] == [(1, 1, 3, 1), (3, 1, 1, 1)]
 
 
+def test_more_contacts_take_more_tasks(spark):
+    folder = write_tables(spark, {"message_actions": [_message(i, (i + 1) % 20) for i in range(20)]})
+    found = contacts.contact_suggestions(spark, folder, per_task=2)  # twenty users reach four people each, themselves included
+    assert found.rdd.getNumPartitions() == 40
+    assert {(r.user_id, r.suggested_id, r.shared) for r in found.collect()} == {
+        (i, (i + step) % 20, 1) for i in range(20) for step in (2, -2)}
+
+
 def test_forecast_beats_last_week_and_ignores_later_rows(spark, sf_mid):
     feed, messages = daily.daily_feed_kpis(spark, sf_mid), daily.daily_message_kpis(spark, sf_mid)
     actual = {}
