@@ -126,6 +126,18 @@ def test_passages_with_frequent_lines(spark):
     assert len(got) >= 0.99 * n
 
 
+def test_passages_among_many_partial_copies(spark):
+    rng = random.Random(11)
+    passage = [prose(rng, 1) for _ in range(60)]
+    part = lambda i: " ".join(passage[:40] if i % 2 else passage[20:])  # too short to count as shared
+    rows = [(i, f"{prose(rng, 60)} {part(i)} {prose(rng, 60)}") for i in range(400)]
+    for i in range(50, 400, 100):
+        rows[i] = (i, f"{prose(rng, 60)} {' '.join(passage)} {prose(rng, 60)}")
+    got = passages.repeated_passages(frame(spark, rows)).collect()
+    assert {r["doc_id"] for r in got} == {150, 250, 350}
+    assert all(r["copy_doc_id"] in (50, 150, 250) and (r["start"], r["n_words"], r["copy_start"]) == (60, 60, 60) for r in got)
+
+
 def test_passages_of_repeated_keys(spark):
     rng = random.Random(7)
     one, two, three = (prose(rng, 80) for _ in range(3))
